@@ -56,11 +56,13 @@ def binary_labels(messages: DataFrame, *extra: str) -> DataFrame:
 
 
 def distinct_inbox(inbox: DataFrame, *columns: str) -> DataFrame:
-    """One row per inbox msg_id at its earliest arrival.
+    """One row per inbox msg_id, taken from its earliest arrival.
 
-    Re-deliveries repeat sender, sent_at and body, so only the arrival time
-    needs a minimum; the other columns come from any copy.
+    Rows equal in ``(msg_id, arrived_at)`` are copies, so the minimum of a
+    struct led by ``arrived_at`` picks one well-defined delivery. It is a
+    partial aggregation: each map task keeps one row per msg_id.
     """
     keep = [c for c in (columns or ("sender", "sent_at", "body")) if c not in ("msg_id", "arrived_at")]
-    return (inbox.groupBy("msg_id")
-            .agg(F.min("arrived_at").alias("arrived_at"), *[F.first(c).alias(c) for c in keep]))
+    first = F.min(F.struct("arrived_at", *keep)).alias("_first")
+    return (inbox.groupBy("msg_id").agg(first)
+            .select("msg_id", *[F.col(f"_first.{c}").alias(c) for c in ("arrived_at", *keep)]))
