@@ -177,7 +177,7 @@ def score_adhoc_messages(spark: SparkSession, root: str,
     return scored.select("model_id", "pos", F.col("text").alias("message"), "p0", "p1", "prediction")
 
 
-def _evaluate_wide(wide: DataFrame, ids, label: str = "label") -> DataFrame:
+def evaluate_wide(wide: DataFrame, ids, label: str = "label") -> DataFrame:
     aggs = [F.count(F.lit(1)).alias("n")]
     for mid in ids:
         y, p = F.col(label), F.col(f"prediction_{mid}")
@@ -199,7 +199,7 @@ def evaluate_models_on_messages(spark: SparkSession, root: str) -> DataFrame:
     _, models = imported_models(spark, root, new_run_dir(spark, "evaluate_models_on_messages"))
     clean = clean_labelled(read_table(spark, root, "messages"))
     wide = score_wide(models, clean, "body", ["label"])
-    return _evaluate_wide(wide, list(models))
+    return evaluate_wide(wide, list(models))
 
 
 def model_parity(spark: SparkSession, root: str) -> DataFrame:
