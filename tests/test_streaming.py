@@ -24,8 +24,8 @@ T0 = dt.datetime(2026, 3, 1, 0, 0, 0)
 
 
 def _land(spark, rows, schema, folder, name):
-    spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").parquet(
-        os.path.join(folder, name))
+    """Add one file holding ``rows`` to the landing folder."""
+    spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(folder)
 
 
 def _model(spark, tmp_path):
@@ -51,7 +51,6 @@ def test_inbox_scoring_survives_restart(spark, tmp_path):
     model = _model(spark, tmp_path)
     land, table, ckpt = str(tmp_path / "land"), str(tmp_path / "scored"), str(tmp_path / "ckpt")
     files = _inbox_rows()
-    os.makedirs(land)
     _land(spark, files[0], inbox_stream.INBOX_SCHEMA, land, "f0")
     inbox_stream.score_inbox_stream(inbox_stream.inbox_stream(spark, land), model, table, ckpt).awaitTermination()
     for k in (1, 2):
@@ -71,7 +70,6 @@ def test_hourly_spam_counts_survive_restart(spark, tmp_path):
     land = str(tmp_path / "land")
     counts, late, ckpt = str(tmp_path / "counts"), str(tmp_path / "late"), str(tmp_path / "ckpt")
     files = _inbox_rows()
-    os.makedirs(land)
     _land(spark, files[0], inbox_stream.INBOX_SCHEMA, land, "f0")
     inbox_stream.hourly_spam_stream(inbox_stream.inbox_stream(spark, land), model, counts, late, ckpt).awaitTermination()
     for k in (1, 2):
@@ -97,7 +95,6 @@ def test_verdict_counts_survive_restart(spark, tmp_path):
              [v(4, 3, "b", 23.5, 0.0), v(5, 4, "b", 25, 1.0)],
              [v(6, 2, "b", 26, 1.0), v(7, 1, "a", 27, None)]]
     land, counts, ckpt = str(tmp_path / "land"), str(tmp_path / "counts"), str(tmp_path / "ckpt")
-    os.makedirs(land)
     _land(spark, files[0], verdicts.VERDICT_SCHEMA, land, "f0")
     verdicts.verdict_counts_stream(verdicts.verdict_stream(spark, land), labels, counts, ckpt).awaitTermination()
     for k in (1, 2):
@@ -114,7 +111,6 @@ def test_upload_ingest_survives_restart(spark, tmp_path):
               (4, "u1.csv", 4, '"win, now",1')],
              [(5, "u2.csv", 1, "too,1,many"), (6, "u2.csv", 2, "empty label,"), (7, "u2.csv", 3, "ok,1")]]
     land, kept, quar, ckpt = (str(tmp_path / x) for x in ("land", "kept", "quar", "ckpt"))
-    os.makedirs(land)
     _land(spark, files[0], uploads.LINE_SCHEMA, land, "u1")
     uploads.ingest_stream(uploads.upload_stream(spark, land), kept, quar, ckpt).awaitTermination()
     _land(spark, files[1], uploads.LINE_SCHEMA, land, "u2")
