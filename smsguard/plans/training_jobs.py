@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smsguard.functions import rates
-from smsguard.functions.vectors import vector_entries
 from smsguard.modeling.fit import fit_classifier, weights_table
 from smsguard.modeling.persist import save_pipeline
 from smsguard.modeling.scoring import score_wide
@@ -123,53 +123,50 @@ def objective(models: dict, rows: DataFrame, reg_param: float = REG_PARAM) -> Da
 
     objective = mean log loss + (reg / 2) * sum_j (s_j w_j)^2, with s_j the
     sample standard deviation of bucket j's counts and the intercept free.
-    Per-bucket sums of the sparse counts (one partial aggregation by model
-    and bucket) give both s_j and the gradient
-    ``mean((p1 - y) x_j) + reg * s_j^2 * w_j``; the intercept's gradient is
-    ``mean(p1 - y)``. Each model's weights (one per bucket) come from the
-    model itself.
+    The gradient is ``mean((p1 - y) x_j) + reg * s_j^2 * w_j`` per weight and
+    ``mean(p1 - y)`` for the intercept. One pass per model feeds three
+    ``Summarizer`` aggregations (the aggregator the fit itself uses): the
+    standard deviations, and the sums of counts weighted by p1 and by y,
+    whose difference is the data part of the gradient. Only vectors of one
+    value per bucket leave the executors.
     """
     spark = rows.sparkSession
     clean = rows.select("body", F.col("label").cast("double").alias("y"))
-    parts, weights = [], []
+    totals, coefficients = None, []
     for mid, model in models.items():
         lr = model.stages[-1]
         staged = clean.withColumn(model.stages[0].getInputCol(), F.col("body"))
         out = model.transform(staged)
         z = vector_to_array(lr.getRawPredictionCol())[1]
         p1 = vector_to_array(lr.getProbabilityCol())[1]
-        parts.append(out.select(
-            F.lit(mid).alias("model_id"), (p1 - F.col("y")).alias("r"),
-            F.when(F.col("y") == 1, _softplus(-z)).otherwise(_softplus(z)).alias("loss"),
-            vector_entries(lr.getFeaturesCol(), "bucket", "tf").alias("entries")))
-        weights.append(weights_table(spark, model).where(F.col("bucket") >= 0)
-                       .withColumn("model_id", F.lit(mid)))
-    scored, coef = parts[0], weights[0]
-    for p, w in zip(parts[1:], weights[1:]):
-        scored, coef = scored.unionByName(p), coef.unionByName(w)
-    totals = scored.groupBy("model_id").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("loss").alias("loss_sum"), F.sum("r").alias("r_sum"))
-    per_bucket = (scored.select("model_id", "r", F.inline("entries"))
-                  .groupBy("model_id", "bucket")
-                  .agg(F.sum("tf").alias("sx"), F.sum(F.col("tf") * F.col("tf")).alias("sxx"),
-                       F.sum(F.col("r") * F.col("tf")).alias("srx")))
+        scored = out.select(F.col(lr.getFeaturesCol()).alias("x"), "y", p1.alias("p1"),
+                            F.when(F.col("y") == 1, _softplus(-z)).otherwise(_softplus(z)).alias("loss"))
+        one = scored.agg(
+            F.count(F.lit(1)).alias("n"), F.sum("loss").alias("loss_sum"),
+            F.sum(F.col("p1") - F.col("y")).alias("r_sum"),
+            Summarizer.metrics("std").summary(F.col("x")).alias("sd"),
+            Summarizer.metrics("sum").summary(F.col("x"), F.col("p1")).alias("sp"),
+            Summarizer.metrics("sum").summary(F.col("x"), F.col("y")).alias("sy"),
+        ).select(F.lit(mid).alias("model_id"), "n", "loss_sum", "r_sum",
+                 vector_to_array("sd.std").alias("sd"), vector_to_array("sp.sum").alias("sp"),
+                 vector_to_array("sy.sum").alias("sy"))
+        totals = one if totals is None else totals.unionByName(one)
+        coefficients.append((mid, [float(w) for w in lr.coefficients.toArray()]))
+    id_type = totals.schema["model_id"].dataType.simpleString()
+    weights = spark.createDataFrame(coefficients, f"model_id {id_type}, w array<double>")
+    joined = totals.join(weights, on="model_id")
     n = F.col("n").cast("double")
-    full = (coef.join(totals, on="model_id")
-            .join(per_bucket, on=["model_id", "bucket"], how="left")
-            .na.fill(0.0, ["sx", "sxx", "srx"]))
-    var = F.when(n < 2, F.lit(0.0)).otherwise(
-        F.greatest(F.lit(0.0), (F.col("sxx") - F.col("sx") * F.col("sx") / n) / (n - 1)))
-    grad = F.col("srx") / n + reg_param * var * F.col("weight")
-    per_model = full.groupBy("model_id").agg(
-        F.first("n").alias("n"), F.first("loss_sum").alias("loss_sum"), F.first("r_sum").alias("r_sum"),
-        F.sum(var * F.col("weight") * F.col("weight")).alias("sw2"),
-        F.max(F.abs(grad)).alias("max_w_grad"))
-    mean_loss = F.col("loss_sum") / F.col("n")
-    penalty = (reg_param / 2.0) * F.col("sw2")
-    return per_model.select(
+    sd = F.when(F.col("n") < 2, F.transform("sd", lambda v: F.lit(0.0))).otherwise(F.col("sd"))
+    data_grad = F.zip_with("sp", "sy", lambda a, b: (a - b) / n)
+    per_bucket = F.arrays_zip(sd.alias("s"), F.col("w").alias("w"), data_grad.alias("g"))
+    grads = F.transform(per_bucket, lambda e: F.abs(e["g"] + reg_param * e["s"] * e["s"] * e["w"]))
+    sw2 = F.aggregate(per_bucket, F.lit(0.0), lambda acc, e: acc + (e["s"] * e["w"]) * (e["s"] * e["w"]))
+    mean_loss = F.col("loss_sum") / n
+    penalty = (reg_param / 2.0) * sw2
+    return joined.select(
         "model_id", "n", mean_loss.alias("mean_log_loss"), penalty.alias("penalty"),
         (mean_loss + penalty).alias("objective"),
-        F.greatest(F.col("max_w_grad"), F.abs(F.col("r_sum") / F.col("n"))).alias("max_abs_gradient"))
+        F.greatest(F.array_max(grads), F.abs(F.col("r_sum") / n)).alias("max_abs_gradient"))
 
 
 def logreg_objective(spark: SparkSession, root: str) -> DataFrame:
