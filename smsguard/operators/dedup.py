@@ -49,10 +49,14 @@ def label_quarantine(messages: DataFrame) -> DataFrame:
 
 
 def binary_labels(messages: DataFrame, *extra: str) -> DataFrame:
-    """``msg_id -> label`` (as double) for messages labelled 0 or 1, one row per id."""
-    return distinct_messages(
-        messages.where(F.col("label").isin(*BINARY_LABELS))
-        .select("msg_id", F.col("label").cast("double").alias("label"), *extra))
+    """``msg_id -> label`` (as double) for messages labelled 0 or 1, one row per id.
+
+    Copies of a message are identical, so a distinct over these few columns
+    is one row per id, computed as a hash aggregation.
+    """
+    return (messages.where(F.col("label").isin(*BINARY_LABELS))
+            .select("msg_id", F.col("label").cast("double").alias("label"), *extra)
+            .distinct())
 
 
 def distinct_inbox(inbox: DataFrame, *columns: str) -> DataFrame:

@@ -242,17 +242,6 @@ def score_pr_area(spark: SparkSession, root: str) -> DataFrame:
     return agg.select("scorer", (F.col("P") + F.col("N")).alias("n"), "area_under_pr")
 
 
-def approx_distinct_senders_by_day(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct senders per UTC day of ``sent_at`` (HyperLogLog++).
-
-    Re-deliveries repeat sender and sent_at, so they cannot change a day's
-    sender set and need no deduplication (which would cost a shuffle).
-    """
-    inbox = read_table(spark, root, "inbox", "sender", "sent_at")
-    return (inbox.groupBy(utc_day("sent_at").alias("day"))
-            .agg(F.approx_count_distinct("sender", rsd).alias("senders")))
-
-
 # Reference SQL (DuckDB dialect, tables registered as views under their own
 # names) stating what the reports above return; the tests compare each job
 # with its statement.
