@@ -59,3 +59,15 @@ def score(model: PipelineModel, df: DataFrame, text: Column | str, keep: list[st
     """Score with one model: ``keep`` plus margin, p0, p1 and prediction."""
     wide = score_wide({"m": model}, df, text, keep)
     return wide.select(*keep, *[F.col(f"{o}_m").alias(o) for o in OUTPUTS])
+
+
+def parity(model_a: PipelineModel, model_b: PipelineModel, df: DataFrame,
+           text: Column | str) -> DataFrame:
+    """Whether two models are interchangeable on ``df``: one row with ``n``,
+    ``n_disagree`` (rows whose predictions differ) and ``max_prob_diff``
+    (largest absolute difference of P(1)), from one pass over ``df``."""
+    wide = score_wide({"a": model_a, "b": model_b}, df, text, [])
+    return wide.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("prediction_a") != F.col("prediction_b")).alias("n_disagree"),
+        F.coalesce(F.max(F.abs(F.col("p1_a") - F.col("p1_b"))), F.lit(0.0)).alias("max_prob_diff"))

@@ -21,6 +21,7 @@ from smsguard.modeling.scoring import score, score_long, score_wide
 from smsguard.modeling.stages import hashing_stages
 from smsguard.operators.dedup import clean_labelled, distinct_inbox, distinct_messages
 from smsguard.session import new_run_dir
+from smsguard.sources.inline import inline_messages
 from smsguard.sources.tables import read_table
 
 PRODUCTION_MODEL = 1003
@@ -172,7 +173,7 @@ def score_adhoc_messages(spark: SparkSession, root: str,
     """Score a short list of literal messages with every stored model."""
     texts = DEMO_MESSAGES if messages is None else messages
     _, models = imported_models(spark, root, new_run_dir(spark, "score_adhoc_messages"))
-    literal = spark.createDataFrame(list(enumerate(texts)), "pos int, text string")
+    literal = inline_messages(spark, texts).withColumnRenamed("message", "text")
     scored = score_long(models, literal, "text", ["pos", "text"])
     return scored.select("model_id", "pos", F.col("text").alias("message"), "p0", "p1", "prediction")
 

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from smsguard.functions import rates
 from smsguard.functions.timeparts import utc_day
-from smsguard.operators.evaluation import prediction_pairs, score_pairs, spam_score
+from smsguard.operators.evaluation import (confusion_cells, confusion_counts_by, evaluation_rows,
+                                          prediction_pairs, rates_by_class, score_pairs, spam_score)
 from smsguard.operators.running import running_totals
 from smsguard.sources.tables import read_table
 
@@ -37,33 +38,22 @@ def _score_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def scorer_counts(pairs: DataFrame, *keys) -> DataFrame:
     """Confusion counts and pair count per group of ``keys``."""
-    return pairs.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"), *rates.confusion_counts("label", "prediction"))
+    return confusion_counts_by(pairs, *keys)
 
 
 def confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Four cells per scorer (label x prediction), empty cells as 0."""
-    counts = scorer_counts(_pairs(spark, root), "scorer")
-    cells = F.array(*[
-        F.struct(F.lit(y).alias("label"), F.lit(p).alias("prediction"), F.col(c).alias("n"))
-        for y, p, c in ((0.0, 0.0, "tn"), (0.0, 1.0, "fp"), (1.0, 0.0, "fn"), (1.0, 1.0, "tp"))])
-    return counts.select("scorer", F.inline(cells))
+    return confusion_cells(scorer_counts(_pairs(spark, root), "scorer"), "scorer")
 
 
 def precision_by_label(spark: SparkSession, root: str) -> DataFrame:
     counts = scorer_counts(_pairs(spark, root), "scorer")
-    per_class = F.array(
-        F.struct(F.lit(0.0).alias("label"), rates.precision_0().alias("precision")),
-        F.struct(F.lit(1.0).alias("label"), rates.precision_1().alias("precision")))
-    return counts.select("scorer", F.inline(per_class))
+    return rates_by_class(counts, "scorer").select("scorer", "label", "precision")
 
 
 def recall_by_label(spark: SparkSession, root: str) -> DataFrame:
     counts = scorer_counts(_pairs(spark, root), "scorer")
-    per_class = F.array(
-        F.struct(F.lit(0.0).alias("label"), rates.recall_0().alias("recall")),
-        F.struct(F.lit(1.0).alias("label"), rates.recall_1().alias("recall")))
-    return counts.select("scorer", F.inline(per_class))
+    return rates_by_class(counts, "scorer").select("scorer", "label", "recall")
 
 
 def area_under_pr(spark: SparkSession, root: str) -> DataFrame:
@@ -78,8 +68,7 @@ def area_under_roc(spark: SparkSession, root: str) -> DataFrame:
 
 def evaluation_report(spark: SparkSession, root: str) -> DataFrame:
     """Counts and all six rates per scorer from one aggregation."""
-    counts = scorer_counts(_pairs(spark, root), "scorer")
-    return counts.select("scorer", "n", "tn", "fp", "fn", "tp", *rates.all_rates())
+    return evaluation_rows(scorer_counts(_pairs(spark, root), "scorer"), "scorer")
 
 
 def daily_scorer_metrics(spark: SparkSession, root: str) -> DataFrame:
