@@ -24,7 +24,7 @@ def test_confusion_operators(spark):
     assert cells[("a", 0.0, 1.0)] == 1 and cells[("b", 1.0, 1.0)] == 0 and len(cells) == 8
     per_class = {(r.g, r.label): (r.precision, r.recall) for r in rates_by_class(counts, "g").collect()}
     assert per_class[("a", 1.0)] == (0.5, 1.0)
-    assert per_class[("b", 1.0)] == (0.0, None)
+    assert per_class[("b", 1.0)] == (None, None)
     row = {r.g: r for r in evaluation_rows(counts, "g").collect()}["b"]
     assert (row.area_under_roc, row.area_under_pr) == (0.0, 0.0)
 
