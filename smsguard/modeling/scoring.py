@@ -9,6 +9,7 @@ and deduplicated once and all models score it in the same tasks.
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import Tokenizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,19 +22,35 @@ def _input_col(model: PipelineModel) -> str:
 
 
 
+def _shared_tokens(models: dict) -> bool:
+    """True when every model starts with a stock tokenizer, so one tokenization
+    can feed them all."""
+    return all(isinstance(m.stages[0], Tokenizer) and len(m.stages) > 1 for m in models.values())
+
+
 def score_wide(models: dict, df: DataFrame, text: Column | str, keep: list[str]) -> DataFrame:
     """Score ``text`` with every model, one row per input row.
 
     Returns ``keep`` plus ``margin_<id>``, ``p0_<id>``, ``p1_<id>`` and
-    ``prediction_<id>`` per model id. A NULL text scores as empty text.
+    ``prediction_<id>`` per model id. A NULL text scores as empty text. When
+    all models start with the stock tokenizer (which has no parameters
+    besides its columns), the text is tokenized once and each model applies
+    only its remaining stages.
     """
     text_col = F.col(text) if isinstance(text, str) else text
     current = df.select(*keep, F.coalesce(text_col, F.lit("")).alias("_sms_text"))
+    shared = _shared_tokens(models)
+    if shared:
+        current = Tokenizer(inputCol="_sms_text", outputCol="_sms_words").transform(current)
     base_cols = list(current.columns)
     for mid, model in models.items():
         lr = model.stages[-1]
-        staged = current.withColumn(_input_col(model), F.col("_sms_text"))
-        out = model.transform(staged)
+        if shared:
+            staged = current.withColumn(model.stages[0].getOutputCol(), F.col("_sms_words"))
+            out = PipelineModel(model.stages[1:]).transform(staged)
+        else:
+            staged = current.withColumn(_input_col(model), F.col("_sms_text"))
+            out = model.transform(staged)
         raw = vector_to_array(F.col(lr.getRawPredictionCol()))
         prob = vector_to_array(F.col(lr.getProbabilityCol()))
         current = out.select(
@@ -41,7 +58,7 @@ def score_wide(models: dict, df: DataFrame, text: Column | str, keep: list[str])
             raw[1].alias(f"margin_{mid}"), prob[0].alias(f"p0_{mid}"), prob[1].alias(f"p1_{mid}"),
             F.col(lr.getPredictionCol()).alias(f"prediction_{mid}"))
         base_cols = list(current.columns)
-    return current.drop("_sms_text")
+    return current.drop("_sms_text", "_sms_words")
 
 
 def score_long(models: dict, df: DataFrame, text: Column | str, keep: list[str],
