@@ -19,6 +19,7 @@ from __future__ import annotations
 import json
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import HashingTF
@@ -160,13 +161,25 @@ def model_weights_by_id(spark: SparkSession, models, weights) -> list:
 
 
 def import_models(spark: SparkSession, models, weights, root: str) -> dict[int, str]:
-    """Write one model folder per row of ``models`` under ``root``; returns their paths."""
-    paths = {}
-    for r in model_weights_by_id(spark, models, weights):
+    """Write one model folder per row of ``models`` under ``root``; returns their paths.
+
+    The folders are independent, so they are written by concurrent Spark
+    jobs from a few driver threads.
+    """
+    rows = model_weights_by_id(spark, models, weights)
+
+    def write(r) -> tuple[int, str]:
         path = f"{root}/model_{r.model_id}"
         write_linear_model(spark, path, [e.weight for e in r.w], r.intercept,
                            r.threshold, r.spark_version)
-        paths[r.model_id] = path
-    return paths
+        return r.model_id, path
+
+    with ThreadPoolExecutor(max_workers=max(1, min(8, len(rows)))) as pool:
+        return dict(pool.map(write, rows))
 
 
+def load_pipelines(spark: SparkSession, paths: dict) -> dict:
+    """Load several saved classifiers concurrently (see ``load_pipeline``)."""
+    with ThreadPoolExecutor(max_workers=max(1, min(8, len(paths)))) as pool:
+        loaded = pool.map(lambda item: (item[0], load_pipeline(spark, item[1])), paths.items())
+        return dict(loaded)

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from smsguard.functions import rates
 from smsguard.functions.formatting import prediction_line
-from smsguard.modeling.persist import hash_variant, import_models, load_pipeline, save_pipeline
+from smsguard.modeling.persist import (hash_variant, import_models, load_pipeline,
+                                       load_pipelines, save_pipeline)
 from smsguard.modeling.scoring import score, score_long, score_wide
 from smsguard.modeling.stages import hashing_stages
 from smsguard.operators.dedup import clean_labelled, distinct_inbox, distinct_messages
@@ -74,7 +75,7 @@ def imported_models(spark: SparkSession, root: str, run: str, session: SparkSess
             return _IMPORTED[key]
     paths = import_models(spark, models, weights, f"{run}/models")
     reader = session or spark
-    result = (paths, {mid: load_pipeline(reader, p) for mid, p in paths.items()})
+    result = (paths, load_pipelines(reader, paths))
     if key is not None:
         _IMPORTED[key] = result
     return result
