@@ -1,6 +1,6 @@
 """Classifier metrics as column expressions over confusion counts.
 
-The reference evaluates hard 0/1 predictions, so both curve areas are
+Evaluation here scores hard 0/1 predictions, so both curve areas are
 closed forms of the four confusion counts ``tn, fp, fn, tp``:
 
 * area under ROC is balanced accuracy, ``(recall_1 + recall_0) / 2``;

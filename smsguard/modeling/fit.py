@@ -1,6 +1,6 @@
 """Fitting the classifier.
 
-The pipeline is the original program's: a tokenizer, hashed term counts
+The pipeline is a tokenizer, hashed term counts
 over 3000 buckets and an L2-regularised logistic regression (at most 100
 iterations, regularisation 0.001). Spark's L-BFGS runs one distributed
 gradient aggregation per iteration over the cached training features; only

@@ -1,8 +1,7 @@
 """Train/test splits of the labelled messages.
 
 * ``random_split`` is Spark's seeded ``randomSplit``: each row draws from a
-  per-partition generator, so membership depends on the partitioning, as
-  it did in the original program.
+  per-partition generator, so membership depends on the partitioning.
 * ``keyed_split`` assigns each row by the MD5 digest of ``"<seed>:<key>"``:
   the first 8 hex digits as an unsigned integer, modulo 100, below the
   training percentage means training. It is a per-row expression, so the

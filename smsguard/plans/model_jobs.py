@@ -26,7 +26,7 @@ from smsguard.sources.inline import inline_messages
 from smsguard.sources.tables import read_table
 
 PRODUCTION_MODEL = 1003
-# The four demonstration messages the original program scores, in its order.
+# The four demonstration messages scored when no list is given, in order.
 DEMO_MESSAGES = [
     "Winner! You have won a car",
     "I feel bad today",

@@ -88,7 +88,7 @@ def retrain_and_compare(spark: SparkSession, root: str,
 
 
 def train_and_evaluate(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """The original program end to end: read the uploaded CSV lines, split 80/20
+    """The classifier end to end: read the uploaded CSV lines, split 80/20
     at random with seed 42, fit, save the model and report holdout metrics."""
     lines = read_table(spark, root, "sms_lines", "line_id", "file_name", "line_no", "line")
     rows = csv_lines.usable(lines).select("message", F.col("label").cast("double").alias("label"))

@@ -1,4 +1,4 @@
-"""A table of literal messages, as the original program builds for a demo."""
+"""A table of literal messages, for scoring a few texts by hand."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Metric formulas reproduce the published figures of the original program
+"""Metric formulas reproduce known figures for given confusion counts
 and agree with MLlib's evaluators on hard 0/1 predictions."""
 
 from __future__ import annotations
