@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smsguard.functions import rates
+from smsguard.functions.bucket_sql import buckets_cte, token_rows_cte
 from smsguard.functions.formatting import prediction_line
 from smsguard.modeling.persist import (hash_variant, import_models, load_pipeline,
                                        load_pipelines, save_pipeline)
@@ -375,3 +376,134 @@ def cross_runtime_model_check(spark: SparkSession, root: str) -> DataFrame:
                  F.coalesce(F.col(f"x{m}"), F.lit(0.0)).alias("max_prob_diff"))
         for m in ids])
     return totals.select(F.inline(rows))
+
+
+# Reference SQL (DuckDB) for the scoring jobs: token occurrences of each text
+# are bucketed under the model's variant and their weights summed with the
+# intercept. P(0) is 1 / (1 + exp(margin)), as the fitted model computes it.
+_FIRST_INBOX = """(SELECT msg_id, sender, sent_at, arrived_at, body FROM (
+  SELECT *, row_number() OVER (PARTITION BY msg_id ORDER BY arrived_at) AS rn FROM inbox) WHERE rn = 1)"""
+_DISTINCT_MESSAGES = "(SELECT DISTINCT msg_id, body, label FROM messages)"
+_CLEAN_MESSAGES = "(SELECT DISTINCT msg_id, body, label FROM messages WHERE body IS NOT NULL AND label IN (0, 1))"
+
+
+def _scored_sql(source: str, models_where: str = "TRUE", flip_variant: bool = False) -> str:
+    """CTEs ending in ``scored(model_id, msg_id, margin, p0, p1, prediction)``
+    for every text of ``source(msg_id, body, ...)``."""
+    legacy = "CAST(split_part(spark_version, '.', 1) AS INTEGER) < 3"
+    if flip_variant:
+        legacy = f"NOT ({legacy})"
+    return ("WITH src AS (SELECT * FROM " + source + "), "
+            + token_rows_cte("tok", "src") + ", " + buckets_cte("bk", "tok") + f""",
+mv AS (SELECT model_id, intercept, threshold, {legacy} AS legacy FROM models WHERE {models_where}),
+occ AS (
+  SELECT tok.msg_id, mv.model_id,
+         CASE WHEN mv.legacy THEN bk.bucket_legacy ELSE bk.bucket_current END AS bucket
+  FROM tok JOIN bk ON tok.token = bk.token JOIN mv ON TRUE
+), sums AS (
+  SELECT occ.model_id, occ.msg_id, sum(w.weight) AS s
+  FROM occ JOIN model_weights w ON w.model_id = occ.model_id AND w.bucket = occ.bucket
+  GROUP BY occ.model_id, occ.msg_id
+), margins AS (
+  SELECT mv.model_id, src.msg_id, mv.intercept + coalesce(sums.s, 0.0) AS margin, mv.threshold
+  FROM src JOIN mv ON TRUE
+  LEFT JOIN sums ON sums.model_id = mv.model_id AND sums.msg_id = src.msg_id
+), scored AS (
+  SELECT model_id, msg_id, margin, 1.0 / (1.0 + exp(margin)) AS p0, 1.0 / (1.0 + exp(-margin)) AS p1,
+         CAST(CASE WHEN 1.0 / (1.0 + exp(-margin)) > threshold THEN 1 ELSE 0 END AS DOUBLE) AS prediction
+  FROM margins
+)""")
+
+
+SCORE_UNLABELLED_SQL = _scored_sql(_FIRST_INBOX) + """
+SELECT CAST(model_id AS BIGINT) AS model_id, msg_id, margin, p0, p1, prediction FROM scored
+"""
+
+MODEL_LOAD_SQL = _scored_sql(_FIRST_INBOX) + """
+SELECT CAST(model_id AS BIGINT) AS model_id, msg_id, p1, prediction FROM scored
+"""
+
+SCORE_LABELLED_SQL = _scored_sql(_DISTINCT_MESSAGES) + """
+SELECT CAST(s.model_id AS BIGINT) AS model_id, s.msg_id, CAST(m.label AS DOUBLE) AS label,
+       s.margin, s.p1, s.prediction
+FROM scored s JOIN """ + _DISTINCT_MESSAGES + """ m USING (msg_id)
+"""
+
+PREDICTION_VIEW_SQL = _scored_sql(_FIRST_INBOX, "model_id = 1003") + """
+SELECT s.msg_id, i.body AS message, [s.p0, s.p1] AS probability, s.prediction
+FROM scored s JOIN """ + _FIRST_INBOX + """ i USING (msg_id)
+"""
+
+PREDICTION_LABEL_PAIRS_SQL = _scored_sql(_CLEAN_MESSAGES, "model_id = 1003") + """
+SELECT s.msg_id, s.prediction, CAST(m.label AS DOUBLE) AS label
+FROM scored s JOIN """ + _CLEAN_MESSAGES + """ m USING (msg_id)
+"""
+
+SCORE_INBOX_BATCH_SQL = _scored_sql(_FIRST_INBOX, "model_id = 1003") + """
+SELECT s.msg_id, i.sender, i.sent_at, i.arrived_at, s.p1, s.prediction
+FROM scored s JOIN """ + _FIRST_INBOX + """ i USING (msg_id)
+"""
+
+SPAM_RATE_BY_SENDER_SQL = _scored_sql(_FIRST_INBOX, "model_id = 1003") + """
+SELECT i.sender, count(*) AS n, count(*) FILTER (WHERE s.prediction = 1) AS n_spam,
+       count(*) FILTER (WHERE s.prediction = 1) / count(*) AS spam_share
+FROM scored s JOIN """ + _FIRST_INBOX + """ i USING (msg_id)
+GROUP BY i.sender ORDER BY n_spam DESC, i.sender LIMIT 50
+"""
+
+MODEL_PARITY_SQL = _scored_sql(_FIRST_INBOX) + """
+SELECT CAST(a.model_id AS BIGINT) AS model_a, CAST(b.model_id AS BIGINT) AS model_b, count(*) AS n,
+       count(*) FILTER (WHERE a.prediction <> b.prediction) AS n_disagree,
+       coalesce(max(abs(a.p1 - b.p1)), 0.0) AS max_prob_diff
+FROM scored a JOIN scored b ON a.msg_id = b.msg_id AND a.model_id < b.model_id
+GROUP BY a.model_id, b.model_id
+"""
+
+PARITY_DISAGREEMENTS_SQL = _scored_sql(_FIRST_INBOX, "model_id IN (1001, 1002)") + """
+SELECT a.msg_id, a.p1 AS p1_a, b.p1 AS p1_b, a.prediction AS prediction_a, b.prediction AS prediction_b
+FROM scored a JOIN scored b ON a.msg_id = b.msg_id AND a.model_id = 1001 AND b.model_id = 1002
+WHERE a.prediction <> b.prediction
+ORDER BY abs(a.p1 - b.p1) DESC, a.msg_id LIMIT 100
+"""
+
+EVALUATE_MODELS_ON_MESSAGES_SQL = _scored_sql(_CLEAN_MESSAGES) + """, c AS (
+  SELECT s.model_id, count(*) AS n,
+         count(*) FILTER (WHERE m.label = 0 AND s.prediction = 0) AS tn,
+         count(*) FILTER (WHERE m.label = 0 AND s.prediction = 1) AS fp,
+         count(*) FILTER (WHERE m.label = 1 AND s.prediction = 0) AS fn,
+         count(*) FILTER (WHERE m.label = 1 AND s.prediction = 1) AS tp
+  FROM scored s JOIN """ + _CLEAN_MESSAGES + """ m USING (msg_id) GROUP BY s.model_id
+)
+SELECT CAST(model_id AS BIGINT) AS model_id, n, tn, fp, fn, tp,
+  CASE WHEN tp + fn = 0 THEN 0.0 WHEN tn + fp = 0 THEN 1.0
+       WHEN tp + fp = 0 OR tn + fn = 0 THEN (tp + fn) / n
+       ELSE (tp / (tp + fp)) * (tp / (tp + fn))
+            + (1 - tp / (tp + fn)) * (tp / (tp + fp) + (tp + fn) / n) / 2 END AS area_under_pr,
+  CASE WHEN tp + fn = 0 THEN 0.0 WHEN tn + fp = 0 THEN 1.0
+       ELSE (tp / (tp + fn) + tn / (tn + fp)) / 2 END AS area_under_roc,
+  CASE WHEN tn + fp = 0 THEN NULL WHEN tn + fn = 0 THEN 0.0 ELSE tn / (tn + fn) END AS precision_0,
+  CASE WHEN tp + fn = 0 THEN NULL WHEN tp + fp = 0 THEN 0.0 ELSE tp / (tp + fp) END AS precision_1,
+  CASE WHEN tn + fp = 0 THEN NULL ELSE tn / (tn + fp) END AS recall_0,
+  CASE WHEN tp + fn = 0 THEN NULL ELSE tp / (tp + fn) END AS recall_1
+FROM c
+"""
+
+HASH_VARIANT_DRIFT_SQL = ("WITH own AS (" + _scored_sql(_CLEAN_MESSAGES) + " SELECT * FROM scored), "
+                          "other AS (" + _scored_sql(_CLEAN_MESSAGES, flip_variant=True) + """ SELECT * FROM scored)
+SELECT CAST(own.model_id AS BIGINT) AS model_id,
+       CASE WHEN CAST(split_part(any_value(m.spark_version), '.', 1) AS INTEGER) < 3
+            THEN 'legacy' ELSE 'current' END AS own_variant,
+       count(*) AS n, count(*) FILTER (WHERE own.prediction <> other.prediction) AS n_changed
+FROM own JOIN other ON own.model_id = other.model_id AND own.msg_id = other.msg_id
+JOIN models m ON m.model_id = own.model_id
+GROUP BY own.model_id
+""")
+
+MODEL_IMPORT_SQL = """
+SELECT m.model_id,
+       CASE WHEN CAST(split_part(m.spark_version, '.', 1) AS INTEGER) < 3 THEN 'legacy' ELSE 'current' END
+         AS hash_variant,
+       m.num_features, count(*) FILTER (WHERE w.weight <> 0) AS n_nonzero, m.intercept
+FROM models m LEFT JOIN model_weights w USING (model_id)
+GROUP BY m.model_id, m.spark_version, m.num_features, m.intercept
+"""

@@ -140,3 +140,22 @@ def test_parity_law(spark, root):
     assert len(top) == min(100, rows[(1001, 1002)].n_disagree)
     diffs = [abs(r.p1_a - r.p1_b) for r in top]
     assert diffs == sorted(diffs, reverse=True)
+
+
+@pytest.mark.parametrize("job,sql", [
+    (mj.score_unlabelled, mj.SCORE_UNLABELLED_SQL),
+    (mj.model_load, mj.MODEL_LOAD_SQL),
+    (mj.score_labelled, mj.SCORE_LABELLED_SQL),
+    (mj.prediction_view, mj.PREDICTION_VIEW_SQL),
+    (mj.prediction_label_pairs, mj.PREDICTION_LABEL_PAIRS_SQL),
+    (mj.score_inbox_batch, mj.SCORE_INBOX_BATCH_SQL),
+    (mj.spam_rate_by_sender, mj.SPAM_RATE_BY_SENDER_SQL),
+    (mj.model_parity, mj.MODEL_PARITY_SQL),
+    (mj.parity_disagreements, mj.PARITY_DISAGREEMENTS_SQL),
+    (mj.evaluate_models_on_messages, mj.EVALUATE_MODELS_ON_MESSAGES_SQL),
+    (mj.hash_variant_drift, mj.HASH_VARIANT_DRIFT_SQL),
+    (mj.model_import, mj.MODEL_IMPORT_SQL),
+], ids=lambda x: getattr(x, "__name__", "sql"))
+def test_matches_sql(spark, root, job, sql):
+    from tests.conftest import assert_matches_sql
+    assert_matches_sql(job(spark, root), root, sql)
