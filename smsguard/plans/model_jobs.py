@@ -466,13 +466,15 @@ WHERE a.prediction <> b.prediction
 ORDER BY abs(a.p1 - b.p1) DESC, a.msg_id LIMIT 100
 """
 
-EVALUATE_MODELS_ON_MESSAGES_SQL = _scored_sql(_CLEAN_MESSAGES) + """, c AS (
+def evaluation_sql(source: str) -> str:
+    """Reference SQL: every stored model's counts and rates over ``source(msg_id, body, label)``."""
+    return _scored_sql(source) + """, c AS (
   SELECT s.model_id, count(*) AS n,
          count(*) FILTER (WHERE m.label = 0 AND s.prediction = 0) AS tn,
          count(*) FILTER (WHERE m.label = 0 AND s.prediction = 1) AS fp,
          count(*) FILTER (WHERE m.label = 1 AND s.prediction = 0) AS fn,
          count(*) FILTER (WHERE m.label = 1 AND s.prediction = 1) AS tp
-  FROM scored s JOIN """ + _CLEAN_MESSAGES + """ m USING (msg_id) GROUP BY s.model_id
+  FROM scored s JOIN """ + source + """ m USING (msg_id) GROUP BY s.model_id
 )
 SELECT CAST(model_id AS BIGINT) AS model_id, n, tn, fp, fn, tp,
   CASE WHEN tp + fn = 0 THEN 0.0 WHEN tn + fp = 0 THEN 1.0
@@ -488,6 +490,9 @@ SELECT CAST(model_id AS BIGINT) AS model_id, n, tn, fp, fn, tp,
 FROM c
 """
 
+
+EVALUATE_MODELS_ON_MESSAGES_SQL = evaluation_sql(_CLEAN_MESSAGES)
+
 HASH_VARIANT_DRIFT_SQL = ("WITH own AS (" + _scored_sql(_CLEAN_MESSAGES) + " SELECT * FROM scored), "
                           "other AS (" + _scored_sql(_CLEAN_MESSAGES, flip_variant=True) + """ SELECT * FROM scored)
 SELECT CAST(own.model_id AS BIGINT) AS model_id,
@@ -507,3 +512,41 @@ SELECT m.model_id,
 FROM models m LEFT JOIN model_weights w USING (model_id)
 GROUP BY m.model_id, m.spark_version, m.num_features, m.intercept
 """
+
+_DEMO_VALUES = ", ".join(f"({i}, '{t}')" for i, t in enumerate(DEMO_MESSAGES))
+_DEMO = f"(SELECT pos AS msg_id, body FROM (VALUES {_DEMO_VALUES}) AS t(pos, body))"
+
+SCORE_ADHOC_MESSAGES_SQL = _scored_sql(_DEMO) + """
+SELECT CAST(s.model_id AS BIGINT) AS model_id, CAST(s.msg_id AS INTEGER) AS pos, d.body AS message,
+       s.p0, s.p1, s.prediction
+FROM scored s JOIN """ + _DEMO + """ d USING (msg_id)
+"""
+
+_VARIANT_SQL = ("CASE WHEN CAST(split_part(spark_version, '.', 1) AS INTEGER) < 3 "
+                "THEN 'legacy' ELSE 'current' END")
+
+MODEL_SAVE_SQL = f"""
+SELECT model_id, {_VARIANT_SQL} AS hash_variant,
+       (SELECT count(DISTINCT msg_id) FROM inbox) AS n_scored, CAST(0 AS BIGINT) AS n_changed
+FROM models
+"""
+
+CROSS_RUNTIME_MODEL_CHECK_SQL = """
+SELECT model_id, (SELECT count(DISTINCT msg_id) FROM inbox) AS n, CAST(0 AS BIGINT) AS n_disagree,
+       0.0::DOUBLE AS max_prob_diff
+FROM models
+"""
+
+_BOTH_INPUTS = ("(SELECT msg_id, body FROM " + _CLEAN_MESSAGES + " UNION ALL "
+                "SELECT msg_id, body FROM " + _FIRST_INBOX + ")")
+
+LEGACY_MODEL_MIGRATION_SQL = (
+    "WITH own AS (" + _scored_sql(_BOTH_INPUTS, "CAST(split_part(spark_version, '.', 1) AS INTEGER) < 3")
+    + " SELECT * FROM scored), other AS ("
+    + _scored_sql(_BOTH_INPUTS, "CAST(split_part(spark_version, '.', 1) AS INTEGER) < 3", flip_variant=True)
+    + """ SELECT * FROM scored)
+SELECT CAST(own.model_id AS BIGINT) AS model_id, count(*) AS n_scored, CAST(0 AS BIGINT) AS n_changed,
+       count(*) FILTER (WHERE own.prediction <> other.prediction) AS n_changed_current
+FROM own JOIN other ON own.model_id = other.model_id AND own.msg_id = other.msg_id
+GROUP BY own.model_id
+""")

@@ -14,7 +14,9 @@ from smsguard.modeling.scoring import score_wide
 from smsguard.modeling.stages import REG_PARAM
 from smsguard.operators.dedup import clean_labelled, distinct_inbox
 from smsguard.operators.split import TEST, TRAIN, keyed_split, random_split
-from smsguard.plans.model_jobs import PRODUCTION_MODEL, evaluate_wide, imported_models
+from smsguard.plans import model_jobs
+from smsguard.plans.csv_jobs import USABLE_LINES_SQL
+from smsguard.plans.model_jobs import PRODUCTION_MODEL, evaluate_wide, evaluation_sql, imported_models
 from smsguard.session import new_run_dir
 from smsguard.sources import csv_lines
 from smsguard.sources.tables import read_table
@@ -174,3 +176,37 @@ def logreg_objective(spark: SparkSession, root: str) -> DataFrame:
     _, models = imported_models(spark, root, new_run_dir(spark, "logreg_objective"))
     clean = clean_labelled(read_table(spark, root, "messages"))
     return objective(models, clean).withColumn("model_id", F.col("model_id").cast("bigint"))
+
+
+# Reference SQL (DuckDB): every stored model evaluated on the usable upload lines.
+EVALUATE_SAVED_MODEL_SQL = evaluation_sql(USABLE_LINES_SQL)
+
+# Reference SQL (DuckDB): objective and largest gradient component of every
+# stored model on the clean labelled messages.
+LOGREG_OBJECTIVE_SQL = model_jobs._scored_sql(model_jobs._CLEAN_MESSAGES) + """,
+ym AS (
+  SELECT s.model_id, s.msg_id, CAST(m.label AS DOUBLE) AS y, s.margin, s.p1
+  FROM scored s JOIN """ + model_jobs._CLEAN_MESSAGES + """ m USING (msg_id)
+), tot AS (
+  SELECT model_id, count(*) AS n,
+         sum(CASE WHEN y = 1 THEN ln(1 + exp(-margin)) ELSE ln(1 + exp(margin)) END) AS loss_sum,
+         sum(p1 - y) AS r_sum
+  FROM ym GROUP BY model_id
+), x AS (
+  SELECT model_id, msg_id, bucket, count(*) AS x FROM occ GROUP BY ALL
+), pb AS (
+  SELECT x.model_id, x.bucket, sum(x.x) AS sx, sum(x.x * x.x) AS sxx, sum((ym.p1 - ym.y) * x.x) AS srx
+  FROM x JOIN ym ON ym.model_id = x.model_id AND ym.msg_id = x.msg_id GROUP BY ALL
+), v AS (
+  SELECT w.model_id, w.weight, t.n, t.loss_sum, t.r_sum, coalesce(pb.srx, 0) AS srx,
+         CASE WHEN t.n < 2 THEN 0.0 ELSE greatest((coalesce(pb.sxx, 0) - coalesce(pb.sx, 0) * coalesce(pb.sx, 0) / t.n)
+                                                  / (t.n - 1), 0.0) END AS var
+  FROM model_weights w JOIN tot t ON t.model_id = w.model_id
+  LEFT JOIN pb ON pb.model_id = w.model_id AND pb.bucket = w.bucket
+)
+SELECT CAST(model_id AS BIGINT) AS model_id, any_value(n) AS n, any_value(loss_sum) / any_value(n) AS mean_log_loss,
+       0.0005 * sum(var * weight * weight) AS penalty,
+       any_value(loss_sum) / any_value(n) + 0.0005 * sum(var * weight * weight) AS objective,
+       greatest(max(abs(srx / n + 0.001 * var * weight)), abs(any_value(r_sum) / any_value(n))) AS max_abs_gradient
+FROM v GROUP BY model_id
+"""

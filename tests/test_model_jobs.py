@@ -159,3 +159,14 @@ def test_parity_law(spark, root):
 def test_matches_sql(spark, root, job, sql):
     from tests.conftest import assert_matches_sql
     assert_matches_sql(job(spark, root), root, sql)
+
+
+@pytest.mark.parametrize("job,sql", [
+    (mj.score_adhoc_messages, mj.SCORE_ADHOC_MESSAGES_SQL),
+    (mj.model_save, mj.MODEL_SAVE_SQL),
+    (mj.cross_runtime_model_check, mj.CROSS_RUNTIME_MODEL_CHECK_SQL),
+    (mj.legacy_model_migration, mj.LEGACY_MODEL_MIGRATION_SQL),
+], ids=lambda x: getattr(x, "__name__", "sql"))
+def test_checks_match_sql(spark, root, job, sql):
+    from tests.conftest import assert_matches_sql
+    assert_matches_sql(job(spark, root), root, sql)

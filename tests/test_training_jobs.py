@@ -102,3 +102,14 @@ def test_retrain_and_compare(spark, sf001):
     for r in rows.values():
         assert r.tn + r.fp + r.fn + r.tp == r.n
     assert rows["candidate"].n_disagree_inbox == rows["1003"].n_disagree_inbox
+
+
+def test_evaluate_saved_model_matches_sql(spark, sf001, odd):
+    from tests.conftest import assert_matches_sql
+    for root in (sf001, odd):
+        assert_matches_sql(tr.evaluate_saved_model(spark, root), root, tr.EVALUATE_SAVED_MODEL_SQL)
+
+
+def test_objective_matches_sql(spark, sf001):
+    from tests.conftest import assert_matches_sql
+    assert_matches_sql(tr.logreg_objective(spark, sf001), sf001, tr.LOGREG_OBJECTIVE_SQL, places=8)
