@@ -7,6 +7,10 @@
 * ``inbox_delivery_delays``: per day, how long messages take to arrive and
   how often gateways re-deliver them, for capacity and gateway monitoring.
 * ``approx_distinct_senders_by_day``: estimated distinct senders per day.
+* ``scorer_score_drift``: weekly population stability index of each
+  scorer's logged P(1) against its first week, an alarm that needs no labels.
+* ``sender_spam_share``: labelled spam share of each sender with enough
+  messages, to seed sender blocklists.
 
 Grouping by text is a partial aggregation, so a campaign text carried by a
 large share of all messages stays cheap; distinct counts first deduplicate
@@ -78,6 +82,46 @@ def approx_distinct_senders_by_day(spark: SparkSession, root: str, rsd: float =
             .agg(F.approx_count_distinct("sender", rsd).alias("senders")))
 
 
+def scorer_score_drift(spark: SparkSession, root: str, smoothing: float = 0.5) -> DataFrame:
+    """Weekly population stability index of each scorer's logged P(1).
+
+    P(1) (four decimals) falls in ten bins as in the calibration report.
+    Each UTC week (starting Monday) is compared with the scorer's first week:
+    ``psi = sum over bins of (p_w - p_0) * ln(p_w / p_0)``, where bin shares
+    add ``smoothing`` to every bin count so empty bins stay finite. Counting
+    is one partial aggregation by scorer, week and bin; everything after it
+    works on at most ten rows per scorer and week.
+    """
+    verdicts = (read_table(spark, root, "verdicts", "scorer", "scored_at", "probability")
+                .where(F.col("probability").isNotNull()))
+    day = utc_day("scored_at")
+    week = F.date_sub(day, F.pmod(F.dayofweek(day) + 5, F.lit(7)))
+    p1 = F.element_at("probability", 2).cast("decimal(10,4)")
+    counts = (verdicts.select("scorer", week.alias("week"),
+                              F.least(F.floor(p1 * 10), F.lit(9)).cast("int").alias("bin"))
+              .groupBy("scorer", "week", "bin").agg(F.count(F.lit(1)).alias("c")))
+    weeks = counts.groupBy("scorer", "week").agg(F.sum("c").alias("n"))
+    cells = (weeks.select("scorer", "week", "n", F.explode(F.sequence(F.lit(0), F.lit(9))).alias("bin"))
+             .join(counts, on=["scorer", "week", "bin"], how="left")
+             .select("scorer", "week", "bin", "n",
+                     ((F.coalesce("c", F.lit(0)) + smoothing) / (F.col("n") + 10 * smoothing)).alias("share")))
+    first = weeks.groupBy("scorer").agg(F.min("week").alias("week"))
+    base = cells.join(first, on=["scorer", "week"]).select("scorer", "bin", F.col("share").alias("base"))
+    psi = (F.col("share") - F.col("base")) * F.log(F.col("share") / F.col("base"))
+    return (cells.join(base, on=["scorer", "bin"])
+            .groupBy("scorer", "week").agg(F.first("n").cast("bigint").alias("n"), F.sum(psi).alias("psi")))
+
+
+def sender_spam_share(spark: SparkSession, root: str, min_messages: int = 20) -> DataFrame:
+    """Per sender with at least ``min_messages`` clean labelled messages: how many
+    are labelled spam and their share, to seed sender blocklists."""
+    clean = clean_labelled(read_table(spark, root, "messages")).select("sender", "label")
+    per_sender = clean.groupBy("sender").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("label") == 1).alias("n_spam"))
+    return (per_sender.where(F.col("n") >= min_messages)
+            .withColumn("spam_share", F.col("n_spam") / F.col("n")))
+
+
 # Reference SQL (DuckDB) for the exact audits.
 CONFLICTING_LABELS_SQL = """
 WITH clean AS (
@@ -100,3 +144,37 @@ SELECT body, count(*) AS n_messages, count(DISTINCT sender) AS n_senders,
 FROM firsts WHERE body IS NOT NULL AND trim(body, ' ') <> ''
 GROUP BY body HAVING count(DISTINCT sender) >= 5
 """
+
+SCORER_SCORE_DRIFT_SQL = """
+WITH r AS (
+  SELECT scorer, CAST(timezone('UTC', scored_at) AS DATE) AS day,
+         CAST(least(floor(CAST(probability[2] AS DECIMAL(10, 4)) * 10), 9) AS INTEGER) AS bin
+  FROM verdicts WHERE probability IS NOT NULL
+), counts AS (
+  SELECT scorer, CAST(day - CAST((dayofweek(day) + 6) % 7 AS INTEGER) AS DATE) AS week, bin, count(*) AS c
+  FROM r GROUP BY ALL
+), weeks AS (
+  SELECT scorer, week, sum(c) AS n FROM counts GROUP BY scorer, week
+), cells AS (
+  SELECT w.scorer, w.week, b.bin, w.n, (coalesce(c.c, 0) + 0.5) / (w.n + 5.0) AS share
+  FROM weeks w CROSS JOIN range(10) AS b(bin)
+  LEFT JOIN counts c ON c.scorer = w.scorer AND c.week = w.week AND c.bin = b.bin
+), base AS (
+  SELECT cells.scorer, cells.bin, cells.share AS base FROM cells
+  JOIN (SELECT scorer, min(week) AS week FROM weeks GROUP BY scorer) f
+    ON f.scorer = cells.scorer AND f.week = cells.week
+)
+SELECT cells.scorer, cells.week, CAST(any_value(cells.n) AS BIGINT) AS n,
+       sum((cells.share - base.base) * ln(cells.share / base.base)) AS psi
+FROM cells JOIN base ON base.scorer = cells.scorer AND base.bin = cells.bin
+GROUP BY cells.scorer, cells.week
+"""
+
+SENDER_SPAM_SHARE_SQL = """
+WITH clean AS (
+  SELECT DISTINCT msg_id, sender, label FROM messages WHERE body IS NOT NULL AND label IN (0, 1)
+)
+SELECT sender, count(*) AS n, count(*) FILTER (WHERE label = 1) AS n_spam,
+       count(*) FILTER (WHERE label = 1) / count(*) AS spam_share
+FROM clean GROUP BY sender HAVING count(*) >= 20
+"""

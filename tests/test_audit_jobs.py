@@ -45,3 +45,20 @@ def test_delivery_delays(spark, root):
         for q, v in ((0.5, r.delay_p50_s), (0.9, r.delay_p90_s), (0.99, r.delay_p99_s)):
             rank = sum(1 for d in delays if d <= v)
             assert abs(rank - q * n) <= max(1, 0.01 * n) + 1
+
+
+@pytest.mark.parametrize("job,sql", [(aj.scorer_score_drift, aj.SCORER_SCORE_DRIFT_SQL),
+                                     (aj.sender_spam_share, aj.SENDER_SPAM_SHARE_SQL)])
+def test_monitoring_matches_sql(spark, root, job, sql):
+    assert_matches_sql(job(spark, root), root, sql)
+
+
+def test_drift_is_zero_in_the_first_week(spark, root):
+    rows = aj.scorer_score_drift(spark, root).collect()
+    first = {}
+    for r in rows:
+        if r.scorer not in first or r.week < first[r.scorer].week:
+            first[r.scorer] = r
+    assert all(abs(r.psi) < 1e-12 for r in first.values())
+    assert all(r.psi >= -1e-12 for r in rows)
+    assert all(r.week.weekday() == 0 for r in rows)
