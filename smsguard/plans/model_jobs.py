@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from smsguard.functions import rates
@@ -378,6 +378,54 @@ def cross_runtime_model_check(spark: SparkSession, root: str) -> DataFrame:
     return totals.select(F.inline(rows))
 
 
+def model_threshold_choice(spark: SparkSession, root: str) -> DataFrame:
+    """For each stored model, the probability threshold among k/20 (k = 1..19)
+    that maximises F1 of the spam class on the clean labelled messages (ties to
+    the smaller threshold), with its spam precision and recall and the F1 at
+    the model's own threshold.
+
+    Every model scores the table in one pass; the counts at all thresholds
+    are conditional sums of that pass, so the table is read once.
+    """
+    _, models = imported_models(spark, root, new_run_dir(spark, "model_threshold_choice"))
+    thresholds = [k / 20 for k in range(1, 20)]
+    clean = clean_labelled(read_table(spark, root, "messages"))
+    wide = score_wide(models, clean, "body", ["label"])
+    y = F.col("label")
+    aggs = []
+    for mid in models:
+        p1 = F.col(f"p1_{mid}")
+        own = F.col(f"prediction_{mid}") == 1
+        aggs += [F.count_if((y == 1) & own).alias(f"tp_{mid}_own"),
+                 F.count_if((y == 0) & own).alias(f"fp_{mid}_own"),
+                 F.count_if((y == 1) & ~own).alias(f"fn_{mid}_own")]
+        for i, t in enumerate(thresholds):
+            aggs += [F.count_if((y == 1) & (p1 > t)).alias(f"tp_{mid}_{i}"),
+                     F.count_if((y == 0) & (p1 > t)).alias(f"fp_{mid}_{i}"),
+                     F.count_if((y == 1) & ~(p1 > t)).alias(f"fn_{mid}_{i}")]
+    totals = wide.agg(*aggs)
+    cells = F.array(*[
+        F.struct(F.lit(mid).cast("bigint").alias("model_id"), F.lit(t).alias("threshold"),
+                 F.col(f"tp_{mid}_{i}").alias("tp"), F.col(f"fp_{mid}_{i}").alias("fp"),
+                 F.col(f"fn_{mid}_{i}").alias("fn"),
+                 F.col(f"tp_{mid}_own").alias("tp_own"), F.col(f"fp_{mid}_own").alias("fp_own"),
+                 F.col(f"fn_{mid}_own").alias("fn_own"))
+        for mid in models for i, t in enumerate(thresholds)])
+
+    def f1(tp, fp, fn):
+        return F.when(tp + fn == 0, F.lit(None).cast("double")).when(tp == 0, F.lit(0.0)).otherwise(
+            2.0 * tp / (2.0 * tp + fp + fn))
+
+    rows = totals.select(F.inline(cells)).select(
+        "model_id", "threshold",
+        rates.precision_1(F.lit(0), F.col("fp"), F.col("fn"), F.col("tp")).alias("precision_1"),
+        rates.recall_1(F.lit(0), F.col("fp"), F.col("fn"), F.col("tp")).alias("recall_1"),
+        f1(F.col("tp"), F.col("fp"), F.col("fn")).alias("f1"),
+        f1(F.col("tp_own"), F.col("fp_own"), F.col("fn_own")).alias("f1_own_threshold"))
+    best = Window.partitionBy("model_id").orderBy(F.col("f1").desc_nulls_last(), F.col("threshold"))
+    return rows.withColumn("_rank", F.row_number().over(best)).where(F.col("_rank") == 1).drop("_rank")
+
+
 # Reference SQL (DuckDB) for the scoring jobs: token occurrences of each text
 # are bucketed under the model's variant and their weights summed with the
 # intercept. P(0) is 1 / (1 + exp(margin)), as the fitted model computes it.
@@ -550,3 +598,30 @@ SELECT CAST(own.model_id AS BIGINT) AS model_id, count(*) AS n_scored, CAST(0 AS
 FROM own JOIN other ON own.model_id = other.model_id AND own.msg_id = other.msg_id
 GROUP BY own.model_id
 """)
+
+MODEL_THRESHOLD_CHOICE_SQL = _scored_sql(_CLEAN_MESSAGES) + """,
+lab AS (SELECT s.model_id, s.p1, s.prediction, m.label FROM scored s JOIN """ + _CLEAN_MESSAGES + """ m USING (msg_id)),
+own AS (
+  SELECT model_id, count(*) FILTER (WHERE label = 1 AND prediction = 1) AS tp,
+         count(*) FILTER (WHERE label = 0 AND prediction = 1) AS fp,
+         count(*) FILTER (WHERE label = 1 AND prediction = 0) AS fn
+  FROM lab GROUP BY model_id
+), sweep AS (
+  SELECT model_id, t.k / 20.0 AS threshold,
+         count(*) FILTER (WHERE label = 1 AND p1 > t.k / 20.0) AS tp,
+         count(*) FILTER (WHERE label = 0 AND p1 > t.k / 20.0) AS fp,
+         count(*) FILTER (WHERE label = 1 AND NOT p1 > t.k / 20.0) AS fn
+  FROM lab, range(1, 20) AS t(k) GROUP BY model_id, t.k
+), f AS (
+  SELECT s.model_id, s.threshold,
+    CASE WHEN s.tp + s.fn = 0 THEN NULL WHEN s.tp + s.fp = 0 THEN 0.0 ELSE s.tp / (s.tp + s.fp) END AS precision_1,
+    CASE WHEN s.tp + s.fn = 0 THEN NULL ELSE s.tp / (s.tp + s.fn) END AS recall_1,
+    CASE WHEN s.tp + s.fn = 0 THEN NULL WHEN s.tp = 0 THEN 0.0 ELSE 2.0 * s.tp / (2.0 * s.tp + s.fp + s.fn) END AS f1,
+    CASE WHEN o.tp + o.fn = 0 THEN NULL WHEN o.tp = 0 THEN 0.0 ELSE 2.0 * o.tp / (2.0 * o.tp + o.fp + o.fn) END
+      AS f1_own_threshold
+  FROM sweep s JOIN own o USING (model_id)
+)
+SELECT CAST(model_id AS BIGINT) AS model_id, threshold, precision_1, recall_1, f1, f1_own_threshold FROM (
+  SELECT *, row_number() OVER (PARTITION BY model_id ORDER BY f1 DESC NULLS LAST, threshold) AS rk FROM f)
+WHERE rk = 1
+"""

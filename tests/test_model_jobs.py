@@ -170,3 +170,10 @@ def test_matches_sql(spark, root, job, sql):
 def test_checks_match_sql(spark, root, job, sql):
     from tests.conftest import assert_matches_sql
     assert_matches_sql(job(spark, root), root, sql)
+
+
+def test_threshold_choice_matches_sql(spark, root):
+    from tests.conftest import assert_matches_sql
+    assert_matches_sql(mj.model_threshold_choice(spark, root), root, mj.MODEL_THRESHOLD_CHOICE_SQL)
+    for r in mj.model_threshold_choice(spark, root).collect():
+        assert r.f1 >= r.f1_own_threshold - 1e-12
