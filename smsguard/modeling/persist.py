@@ -28,8 +28,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
-from smsguard.modeling.stages import (NUM_FEATURES, THRESHOLD, legacy_hashing_stages,
-                                      variant_of_version)
+from smsguard.modeling.stages import THRESHOLD, legacy_hashing_stages, variant_of_version
 
 _LR_DATA_SCHEMA = StructType([
     StructField("numClasses", IntegerType(), False),

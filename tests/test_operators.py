@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import pytest
-from pyspark.sql import functions as F
 
 from smsguard.modeling.persist import load_pipeline, write_linear_model
 from smsguard.modeling.scoring import parity, score

@@ -8,9 +8,7 @@ checkpoint.
 from __future__ import annotations
 
 import datetime as dt
-import os
 
-import pytest
 from pyspark.sql import functions as F
 
 from smsguard.modeling.persist import load_pipeline, write_linear_model
