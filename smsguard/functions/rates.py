@@ -40,18 +40,22 @@ def recall(correct: Column | str, actual: Column | str) -> Column:
 
 
 def precision_0(tn="tn", fp="fp", fn="fn", tp="tp") -> Column:
+    """Share of predicted non-spam that is non-spam."""
     return precision(_c(tn), _c(tn) + _c(fn), _c(tn) + _c(fp))
 
 
 def precision_1(tn="tn", fp="fp", fn="fn", tp="tp") -> Column:
+    """Share of predicted spam that is spam."""
     return precision(_c(tp), _c(tp) + _c(fp), _c(tp) + _c(fn))
 
 
 def recall_0(tn="tn", fp="fp", fn="fn", tp="tp") -> Column:
+    """Share of non-spam predicted as non-spam."""
     return recall(_c(tn), _c(tn) + _c(fp))
 
 
 def recall_1(tn="tn", fp="fp", fn="fn", tp="tp") -> Column:
+    """Share of spam predicted as spam."""
     return recall(_c(tp), _c(tp) + _c(fn))
 
 

@@ -15,6 +15,7 @@ VECTOR_STRUCT = "struct<type:tinyint,size:int,indices:array<int>,values:array<do
 
 
 def vector_struct(vector: Column | str) -> Column:
+    """The vector as ``struct<type, size, indices, values>``."""
     col = F.col(vector) if isinstance(vector, str) else vector
     return F.from_json(F.to_json(F.struct(col.alias("v"))), f"struct<v:{VECTOR_STRUCT}>").getField("v")
 

@@ -19,6 +19,7 @@ from smsguard.modeling.stages import (MAX_ITER, NUM_FEATURES, REG_PARAM, classif
 def classifier_pipeline(variant: str = "current", input_col: str = "message",
                         num_features: int = NUM_FEATURES, max_iter: int = MAX_ITER,
                         reg_param: float = REG_PARAM) -> Pipeline:
+    """The unfitted three-stage classifier with the given bucket variant."""
     stages = [tokenizer(input_col, "words"),
               *hashing_stages(variant, "words", "features", num_features),
               classifier(max_iter, reg_param)]

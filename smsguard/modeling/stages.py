@@ -51,11 +51,13 @@ def legacy_hashing_stages(input_col: str, output_col: str,
 
 def current_hashing_stages(input_col: str, output_col: str,
                            num_features: int = NUM_FEATURES) -> list:
+    """The stock ``HashingTF`` counting tokens into current-variant buckets."""
     return [HashingTF(numFeatures=num_features, inputCol=input_col, outputCol=output_col)]
 
 
 def hashing_stages(variant: str, input_col: str = "words", output_col: str = "features",
                    num_features: int = NUM_FEATURES) -> list:
+    """Stages turning a token array into hashed counts under ``variant``."""
     if variant == "current":
         return current_hashing_stages(input_col, output_col, num_features)
     if variant == "legacy":
@@ -64,6 +66,7 @@ def hashing_stages(variant: str, input_col: str = "words", output_col: str = "fe
 
 
 def tokenizer(input_col: str = "message", output_col: str = "words") -> Tokenizer:
+    """The stock tokenizer: lowercase, split at single ASCII whitespace."""
     return Tokenizer(inputCol=input_col, outputCol=output_col)
 
 

@@ -17,12 +17,14 @@ TRAIN, TEST = "train", "test"
 
 
 def keyed_bucket(key: Column | str, seed: int = 42) -> Column:
+    """``0..99``: the first 8 hex digits of md5('<seed>:<key>') modulo 100."""
     col = F.col(key) if isinstance(key, str) else key
     digest = F.md5(F.concat(F.lit(f"{seed}:"), col.cast("string")))
     return F.pmod(F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint"), F.lit(100))
 
 
 def keyed_side(key: Column | str, seed: int = 42, train_percent: int = 80) -> Column:
+    """'train' when the keyed bucket is below ``train_percent``, else 'test'."""
     return F.when(keyed_bucket(key, seed) < train_percent, F.lit(TRAIN)).otherwise(F.lit(TEST))
 
 

@@ -181,6 +181,7 @@ def score_adhoc_messages(spark: SparkSession, root: str,
 
 
 def evaluate_wide(wide: DataFrame, ids, label: str = "label") -> DataFrame:
+    """Counts and rates per model from ``prediction_<id>`` columns, in one aggregation."""
     aggs = [F.count(F.lit(1)).alias("n")]
     for mid in ids:
         y, p = F.col(label), F.col(f"prediction_{mid}")

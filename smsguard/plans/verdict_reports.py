@@ -47,21 +47,25 @@ def confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
 
 
 def precision_by_label(spark: SparkSession, root: str) -> DataFrame:
+    """Per scorer and class: correct predictions of the class over predictions of it."""
     counts = scorer_counts(_pairs(spark, root), "scorer")
     return rates_by_class(counts, "scorer").select("scorer", "label", "precision")
 
 
 def recall_by_label(spark: SparkSession, root: str) -> DataFrame:
+    """Per scorer and class: correct predictions of the class over its actual members."""
     counts = scorer_counts(_pairs(spark, root), "scorer")
     return rates_by_class(counts, "scorer").select("scorer", "label", "recall")
 
 
 def area_under_pr(spark: SparkSession, root: str) -> DataFrame:
+    """Per scorer: PR area with the hard 0/1 prediction as the score."""
     counts = scorer_counts(_pairs(spark, root), "scorer")
     return counts.select("scorer", rates.area_under_pr().alias("area_under_pr"))
 
 
 def area_under_roc(spark: SparkSession, root: str) -> DataFrame:
+    """Per scorer: ROC area with the hard 0/1 prediction as the score (balanced accuracy)."""
     counts = scorer_counts(_pairs(spark, root), "scorer")
     return counts.select("scorer", rates.area_under_roc().alias("area_under_roc"))
 
@@ -187,6 +191,8 @@ def _curve_points(spark: SparkSession, root: str) -> DataFrame:
 
 
 def roc_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Per scorer and distinct logged P(1) t: false and true positive rates
+    of predicting spam for s >= t."""
     pts = _curve_points(spark, root)
     return pts.select(
         "scorer", F.col("s").alias("threshold"),
@@ -195,6 +201,8 @@ def roc_curve(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pr_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Per scorer and distinct logged P(1) t: recall and precision of
+    predicting spam for s >= t."""
     pts = _curve_points(spark, root)
     return pts.select(
         "scorer", F.col("s").alias("threshold"),

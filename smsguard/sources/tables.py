@@ -21,6 +21,7 @@ TABLE_COLUMNS = {
 
 
 def table_path(root: str, name: str) -> str:
+    """Location of table ``name`` under ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 
 
 def write_batch(df: DataFrame, table: str, batch_id: int, fmt: str = "parquet") -> None:
+    """Replace the folder of micro-batch ``batch_id`` under ``table`` with ``df``."""
     df.write.mode("overwrite").format(fmt).save(f"{table}/batch_id={batch_id}")
 
 

@@ -21,12 +21,14 @@ QUARANTINE_SCHEMA = "line_id bigint, file_name string, line_no int, line string,
 
 
 def upload_stream(spark: SparkSession, folder: str, files_per_trigger: int = 1) -> DataFrame:
+    """Upload lines from the files landing in ``folder``, oldest file first."""
     return (spark.readStream.schema(LINE_SCHEMA)
             .option("maxFilesPerTrigger", files_per_trigger).parquet(folder))
 
 
 def ingest_stream(stream: DataFrame, kept: str, quarantine: str, checkpoint: str,
                   available_now: bool = True):
+    """Parse each landed upload; write kept rows and quarantined lines per micro-batch."""
     classified = csv_lines.classify(stream)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
@@ -44,8 +46,10 @@ def ingest_stream(stream: DataFrame, kept: str, quarantine: str, checkpoint: str
 
 
 def kept_rows(spark: SparkSession, kept: str) -> DataFrame:
+    """Every kept row written so far."""
     return read_batches(spark, kept, KEPT_SCHEMA)
 
 
 def quarantined_lines(spark: SparkSession, quarantine: str) -> DataFrame:
+    """Every quarantined line written so far, with its reason."""
     return read_batches(spark, quarantine, QUARANTINE_SCHEMA)

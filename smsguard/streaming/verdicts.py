@@ -23,6 +23,7 @@ COUNTS_SCHEMA = "scorer string, day date, tn bigint, fp bigint, fn bigint, tp bi
 
 def verdict_stream(spark: SparkSession, folder: str, files_per_trigger: int = 1,
                    glob: str | None = None) -> DataFrame:
+    """Verdicts from the files landing in ``folder``, oldest file first."""
     reader = spark.readStream.schema(VERDICT_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
@@ -51,5 +52,6 @@ def verdict_counts_stream(stream: DataFrame, labels: DataFrame, counts: str, che
 
 
 def daily_counts(spark: SparkSession, counts: str) -> DataFrame:
+    """Per scorer and UTC day: the confusion counts summed over every batch so far."""
     return (read_batches(spark, counts, COUNTS_SCHEMA).groupBy("scorer", "day")
             .agg(*[F.sum(c).cast("bigint").alias(c) for c in ("tn", "fp", "fn", "tp")]))
