@@ -141,9 +141,10 @@ def calibration_by_decile(spark: SparkSession, root: str) -> DataFrame:
     rows = _score_rows(spark, root)
     p1 = F.col("s").cast("decimal(10,4)")
     binned = rows.withColumn("bin", F.least(F.floor(p1 * 10), F.lit(9)).cast("int"))
+    # The decimal sum is exact, so the mean does not depend on summation order.
     return binned.groupBy("scorer", "bin").agg(
         F.count(F.lit(1)).alias("n"),
-        F.avg("s").alias("mean_p1"),
+        (F.sum(p1).cast("double") / F.count(F.lit(1))).alias("mean_p1"),
         F.avg("label").alias("spam_share"))
 
 
@@ -360,7 +361,8 @@ WITH labels AS (
 
 CALIBRATION_BY_DECILE_SQL = _SCORE_ROWS_SQL + """
 SELECT scorer, CAST(least(floor(CAST(s AS DECIMAL(10, 4)) * 10), 9) AS INTEGER) AS bin,
-       count(*) AS n, avg(s) AS mean_p1, avg(label) AS spam_share
+       count(*) AS n, CAST(sum(CAST(s AS DECIMAL(10, 4))) AS DOUBLE) / count(*) AS mean_p1,
+       avg(label) AS spam_share
 FROM r GROUP BY ALL
 """
 
