@@ -227,7 +227,7 @@ def model_parity(spark: SparkSession, root: str) -> DataFrame:
 
 def parity_disagreements(spark: SparkSession, root: str, model_a: int = 1001,
                          model_b: int = 1002, top: int = 100) -> DataFrame:
-    """The inbox messages on which two models disagree most (largest |p1 difference|)."""
+    """The inbox messages on which two models disagree most (largest absolute difference of p1)."""
     _, models = imported_models(spark, root, new_run_dir(spark, "parity_disagreements"),
                                 only=[model_a, model_b])
     wide = score_wide({"a": models[model_a], "b": models[model_b]},
