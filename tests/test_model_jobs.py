@@ -122,6 +122,7 @@ def test_prediction_lines_format(spark, root):
 
 
 def test_adhoc_messages_shape(spark, root):
+    # Made-up texts; one is listed twice and one is missing.
     got = mj.score_adhoc_messages(spark, root, ["Free  PRIZE! free", None, "Free  PRIZE! free"]).collect()
     assert len(got) == 3 * len(_models(root))
     for r in got:
