@@ -379,16 +379,15 @@ def cross_runtime_model_check(spark: SparkSession, root: str) -> DataFrame:
     return totals.select(F.inline(rows))
 
 
-def model_threshold_choice(spark: SparkSession, root: str) -> DataFrame:
-    """For each stored model, the probability threshold among k/20 (k = 1..19)
-    that maximises F1 of the spam class on the clean labelled messages (ties to
-    the smaller threshold), with its spam precision and recall and the F1 at
-    the model's own threshold.
+def threshold_table(spark: SparkSession, root: str, job: str) -> DataFrame:
+    """Per stored model and threshold k/20 (k = 1..19): spam precision, recall
+    and F1 on the clean labelled messages, and the F1 at the model's own
+    threshold.
 
     Every model scores the table in one pass; the counts at all thresholds
     are conditional sums of that pass, so the table is read once.
     """
-    _, models = imported_models(spark, root, new_run_dir(spark, "model_threshold_choice"))
+    _, models = imported_models(spark, root, new_run_dir(spark, job))
     thresholds = [k / 20 for k in range(1, 20)]
     clean = clean_labelled(read_table(spark, root, "messages"))
     wide = score_wide(models, clean, "body", ["label"])
@@ -423,10 +422,30 @@ def model_threshold_choice(spark: SparkSession, root: str) -> DataFrame:
         rates.recall_1(F.lit(0), F.col("fp"), F.col("fn"), F.col("tp")).alias("recall_1"),
         f1(F.col("tp"), F.col("fp"), F.col("fn")).alias("f1"),
         f1(F.col("tp_own"), F.col("fp_own"), F.col("fn_own")).alias("f1_own_threshold"))
+    return rows
+
+
+def model_threshold_choice(spark: SparkSession, root: str) -> DataFrame:
+    """For each stored model, the probability threshold among k/20 (k = 1..19)
+    that maximises F1 of the spam class on the clean labelled messages (ties to
+    the smaller threshold), with its spam precision and recall and the F1 at
+    the model's own threshold."""
+    rows = threshold_table(spark, root, "model_threshold_choice")
     best = Window.partitionBy("model_id").orderBy(F.col("f1").desc_nulls_last(), F.col("threshold"))
     return rows.withColumn("_rank", F.row_number().over(best)).where(F.col("_rank") == 1).drop("_rank")
 
 
+def threshold_for_precision(spark: SparkSession, root: str, target: float = 0.9) -> DataFrame:
+    """For each stored model, the lowest threshold among k/20 whose spam precision
+    on the clean labelled messages reaches ``target``, with its precision,
+    recall and F1; a model that never reaches it has no row."""
+    rows = (threshold_table(spark, root, "threshold_for_precision")
+            .where(F.col("precision_1") >= target))
+    lowest = Window.partitionBy("model_id").orderBy(F.col("threshold"))
+    return (rows.withColumn("_rank", F.row_number().over(lowest)).where(F.col("_rank") == 1)
+            .select("model_id", "threshold", "precision_1", "recall_1", "f1"))
+
+
 # Reference SQL (DuckDB) for the scoring jobs: token occurrences of each text
 # are bucketed under the model's variant and their weights summed with the
 # intercept. P(0) is 1 / (1 + exp(margin)), as the fitted model computes it.
@@ -626,3 +645,9 @@ SELECT CAST(model_id AS BIGINT) AS model_id, threshold, precision_1, recall_1, f
   SELECT *, row_number() OVER (PARTITION BY model_id ORDER BY f1 DESC NULLS LAST, threshold) AS rk FROM f)
 WHERE rk = 1
 """
+
+THRESHOLD_FOR_PRECISION_SQL = MODEL_THRESHOLD_CHOICE_SQL.split("SELECT CAST(model_id AS BIGINT) AS model_id, threshold, precision_1, recall_1, f1, f1_own_threshold FROM (")[0] + """
+SELECT CAST(model_id AS BIGINT) AS model_id, threshold, precision_1, recall_1, f1 FROM (
+  SELECT *, row_number() OVER (PARTITION BY model_id ORDER BY threshold) AS rk FROM f WHERE precision_1 >= 0.9)
+WHERE rk = 1
+"""

@@ -178,3 +178,9 @@ def test_threshold_choice_matches_sql(spark, root):
     assert_matches_sql(mj.model_threshold_choice(spark, root), root, mj.MODEL_THRESHOLD_CHOICE_SQL)
     for r in mj.model_threshold_choice(spark, root).collect():
         assert r.f1 >= r.f1_own_threshold - 1e-12
+
+
+def test_threshold_for_precision_matches_sql(spark, root):
+    from tests.conftest import assert_matches_sql
+    assert_matches_sql(mj.threshold_for_precision(spark, root), root, mj.THRESHOLD_FOR_PRECISION_SQL)
+    assert all(r.precision_1 >= 0.9 for r in mj.threshold_for_precision(spark, root).collect())
