@@ -29,6 +29,7 @@ BUCKETS, BAND, MANTISSA = 128, 4, 10
 # Registers agree in 0.8 of the buckets on average (deviation 0.035) at the
 # similarity to find; pairs estimated seven deviations lower are hopeless.
 LEAST_ESTIMATE = 0.55
+FILTER_BITS = 1 << 26
 _SEEDS = np.random.default_rng(7).integers(0, 2**32, (2, BUCKETS), dtype="uint32")
 
 
@@ -95,10 +96,30 @@ def likely_pairs(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
             .mapInArrow(judge, "a long, b long"))
 
 
+def membership(ids: DataFrame) -> np.ndarray:
+    """A bitmap of ``FILTER_BITS`` bits with one set for each id's hash."""
+    place = (F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)) + 1).alias("place")
+    parts = (ids.select(place).groupBy(F.bitmap_bucket_number("place").alias("part"))
+             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")).collect())
+    found = np.zeros((FILTER_BITS // 32768, 4096), "uint8")
+    for part in parts:
+        found[part.part - 1] = np.frombuffer(part.bits, "uint8")
+    return found.reshape(-1)
+
+
 def confirmed_links(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Pairs whose full shingle sets are at least ``percent`` similar."""
+    """Pairs whose full shingle sets are at least ``percent`` similar.
+
+    Sets are made where the documents are read, so texts are not shuffled. A
+    bitmap of fixed size tells which documents are needed; those it lets
+    through by chance find no partner.
+    """
+    needed = membership(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")))
+
     def collect_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, texts in text_blocks(batches):
+        wanted = (rows.filter(pa.array((needed[at >> 3] >> (at & 7).astype("uint8") & 1) == 1))
+                  for rows in batches for at in [rows.column(2).to_numpy()])
+        for block, texts in text_blocks(wanted):
             codes, sizes, _ = word_codes([t.lower() for t in texts])
             sets = [shingle_set(x, width).tobytes() for x in np.split(codes, np.cumsum(sizes)[:-1])]
             yield pa.record_batch([block.column(0), pa.array(sets, pa.binary())],
@@ -113,10 +134,10 @@ def confirmed_links(pairs: DataFrame, docs: DataFrame, width: int, percent: int)
                 links.append(100 * common >= percent * (len(a) + len(b) - common))
             yield rows.select([0, 1]).filter(pa.array(links, pa.bool_()))
 
-    involved = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    sets = written(docs.join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-                   .select("doc_id", "text").mapInArrow(collect_sets, "doc_id long, shingles binary"),
-                   "shingle-sets")
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    sets = written(docs.where("doc_id is not null").select("doc_id", "text", place.alias("place"))
+                   .mapInArrow(collect_sets, "doc_id long, shingles binary"), "shingle-sets")
+    sets = sets.groupBy("doc_id").agg(F.min("shingles").alias("shingles"))
     side = lambda name: sets.select(F.col("doc_id").alias(name),
                                     F.col("shingles").alias(f"{name}_set"))
     return (pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "a_set", "b_set")
