@@ -54,7 +54,7 @@ def rule_counts(docs: DataFrame) -> DataFrame:
         F.lit(0), lambda total, n: total + n)
     return (docs.withColumn("ones", F.transform("words", lambda w: F.xxhash64(w)))
             .withColumn("twos", joined("ones", 1)).withColumn("fours", joined("twos", 2))
-            .withColumn("fours", joined("fours", 4)).withColumn("spans", spans)
+            .withColumn("eights", joined("fours", 4)).withColumn("spans", spans)
             .withColumn("ranked", ranked).withColumn("places", places)
             .withColumn("lines", lines)
             .withColumn("n_words", F.size("words").cast("long"))
