@@ -22,13 +22,17 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.common import _py2java
+from pyspark.ml.feature import HashingTF, Tokenizer
 from pyspark.ml.linalg import DenseMatrix, DenseVector, MatrixUDT, VectorUDT
+from pyspark.ml.util import JavaMLReader
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
-from smsguard.modeling.stages import THRESHOLD, legacy_hashing_stages, variant_of_version
+from smsguard.modeling.stages import (THRESHOLD, hashing_stages, legacy_hashing_stages,
+                                      variant_of_version)
 
 _LR_DATA_SCHEMA = StructType([
     StructField("numClasses", IntegerType(), False),
@@ -122,8 +126,10 @@ def make_legacy_safe(model: PipelineModel, stamps: dict[str, tuple[str, str]]) -
 
 
 def load_pipeline(spark: SparkSession, path: str) -> PipelineModel:
-    """Load a saved classifier, keeping the bucket variant its stamp selects."""
-    return make_legacy_safe(PipelineModel.load(path), stage_stamps(spark, path))
+    """Load a saved classifier in session ``spark``, keeping the bucket variant
+    its stamp selects."""
+    loaded = JavaMLReader(PipelineModel).session(spark).load(path)
+    return make_legacy_safe(loaded, stage_stamps(spark, path))
 
 
 def save_pipeline(model: PipelineModel, path: str) -> None:
@@ -159,6 +165,23 @@ def model_weights_by_id(spark: SparkSession, models, weights) -> list:
     return rows
 
 
+def build_models(spark: SparkSession, models, weights) -> dict[int, PipelineModel]:
+    """One classifier per row of ``models``, made in memory without a folder."""
+    jvm = spark.sparkContext._jvm.org.apache.spark.ml.classification
+    built = {}
+    for r in model_weights_by_id(spark, models, weights):
+        coefficients = _py2java(spark.sparkContext, DenseVector([e.weight for e in r.w]))
+        linear = jvm.LogisticRegressionModel(_uid("LogisticRegressionModel"), coefficients,
+                                             float(r.intercept))
+        linear.setThreshold(float(r.threshold))
+        built[r.model_id] = PipelineModel([
+            Tokenizer(inputCol="message", outputCol="words"),
+            *hashing_stages(variant_of_version(r.spark_version), "words", "features",
+                            r.num_features),
+            LogisticRegressionModel._from_java(linear)])
+    return built
+
+
 def import_models(spark: SparkSession, models, weights, root: str) -> dict[int, str]:
     """Write one model folder per row of ``models`` under ``root``; returns their paths.
 

@@ -28,7 +28,8 @@ _BLOCK = "_block"
 
 def _cut_points(df: DataFrame, order: str, blocks: int, error: float) -> list[float]:
     levels = [i / blocks for i in range(1, blocks)]
-    inner = sorted(set(df.approxQuantile(order, levels, error)))
+    # Without rows there are no quantiles, but a Bucketizer wants an inner cut.
+    inner = sorted(set(df.approxQuantile(order, levels, error))) or [0.0]
     return [float("-inf"), *inner, float("inf")]
 
 

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from smsguard.functions import rates
 from smsguard.functions.bucket_sql import buckets_cte, token_rows_cte
 from smsguard.functions.formatting import prediction_line
-from smsguard.modeling.persist import (hash_variant, import_models, load_pipeline,
-                                       load_pipelines, save_pipeline)
+from smsguard.modeling.persist import (build_models, hash_variant, import_models,
+                                       load_pipeline, load_pipelines, save_pipeline)
 from smsguard.modeling.scoring import score, score_long, score_wide
 from smsguard.modeling.stages import hashing_stages
 from smsguard.operators.dedup import clean_labelled, distinct_inbox, distinct_messages
@@ -42,44 +42,22 @@ def variant_column(version: str = "spark_version"):
     return F.when(major < 3, F.lit("legacy")).otherwise(F.lit("current"))
 
 
-_IMPORTED: dict[tuple, tuple[dict, dict]] = {}
-
-
-def _fingerprint(models: DataFrame, weights: DataFrame) -> tuple:
-    """An order-independent digest of the model tables (one small aggregation)."""
-    digest = (weights.select(F.xxhash64("model_id", "bucket", "weight").alias("h"))
-              .unionByName(models.select(F.xxhash64(*models.columns).alias("h")))
-              .agg(F.count(F.lit(1)).alias("n"),
-                   F.sum(F.pmod(F.col("h"), F.lit(2_147_483_647))).alias("s"),
-                   F.bit_xor("h").alias("x")))
-    r = digest.first()
-    return (r.n, r.s, r.x)
+def _model_tables(spark: SparkSession, root: str, only: list[int] | None) -> list[DataFrame]:
+    tables = [read_table(spark, root, name) for name in ("models", "model_weights")]
+    return [t if only is None else t.where(F.col("model_id").isin(*only)) for t in tables]
 
 
 def imported_models(spark: SparkSession, root: str, run: str, session: SparkSession | None = None,
                     only: list[int] | None = None) -> tuple[dict, dict]:
-    """Save every stored model as a pipeline folder and load it back; returns
-    ``(paths, models)`` keyed by model id.
+    """Save every stored model as a pipeline folder under ``run`` and load it
+    back in ``session``; returns ``(paths, models)`` keyed by model id."""
+    paths = import_models(spark, *_model_tables(spark, root, only), f"{run}/models")
+    return paths, load_pipelines(session or spark, paths)
 
-    Without a separate ``session``, an import of the same model rows made
-    earlier in this application is reused instead of written again.
-    """
-    models = read_table(spark, root, "models")
-    weights = read_table(spark, root, "model_weights")
-    if only is not None:
-        models = models.where(F.col("model_id").isin(*only))
-        weights = weights.where(F.col("model_id").isin(*only))
-    key = None
-    if session is None:
-        key = (spark.sparkContext.applicationId, tuple(only or ()), _fingerprint(models, weights))
-        if key in _IMPORTED:
-            return _IMPORTED[key]
-    paths = import_models(spark, models, weights, f"{run}/models")
-    reader = session or spark
-    result = (paths, load_pipelines(reader, paths))
-    if key is not None:
-        _IMPORTED[key] = result
-    return result
+
+def stored_models(spark: SparkSession, root: str, only: list[int] | None = None) -> dict:
+    """The stored models by id, for jobs that score and leave no folder."""
+    return build_models(spark, *_model_tables(spark, root, only))
 
 
 def _inbox(spark: SparkSession, root: str, *cols: str) -> DataFrame:
@@ -101,14 +79,14 @@ def model_import(spark: SparkSession, root: str) -> DataFrame:
 
 def score_unlabelled(spark: SparkSession, root: str) -> DataFrame:
     """Every distinct inbox message scored by every stored model."""
-    _, models = imported_models(spark, root, new_run_dir(spark, "score_unlabelled"))
+    models = stored_models(spark, root)
     return (score_long(models, _inbox(spark, root, "body"), "body", ["msg_id"])
             .select("model_id", "msg_id", "margin", "p0", "p1", "prediction"))
 
 
 def score_labelled(spark: SparkSession, root: str) -> DataFrame:
     """Every distinct labelled message scored by every model, label as double."""
-    _, models = imported_models(spark, root, new_run_dir(spark, "score_labelled"))
+    models = stored_models(spark, root)
     msgs = distinct_messages(read_table(spark, root, "messages", "msg_id", "body", "label"))
     msgs = msgs.withColumn("label", F.col("label").cast("double"))
     return (score_long(models, msgs, "body", ["msg_id", "label"])
@@ -121,8 +99,8 @@ def label_cast(spark: SparkSession, root: str) -> DataFrame:
         "msg_id", F.col("label").cast("double").alias("label"))
 
 
-def _one_model(spark: SparkSession, root: str, job: str, model_id: int) -> PipelineModel:
-    _, models = imported_models(spark, root, new_run_dir(spark, job), only=[model_id])
+def _one_model(spark: SparkSession, root: str, model_id: int) -> PipelineModel:
+    models = stored_models(spark, root, only=[model_id])
     if model_id not in models:
         raise ValueError(f"no stored model {model_id}")
     return models[model_id]
@@ -130,7 +108,7 @@ def _one_model(spark: SparkSession, root: str, job: str, model_id: int) -> Pipel
 
 def prediction_view(spark: SparkSession, root: str, model_id: int = PRODUCTION_MODEL) -> DataFrame:
     """Each distinct inbox message with its class probabilities and class."""
-    model = _one_model(spark, root, "prediction_view", model_id)
+    model = _one_model(spark, root, model_id)
     scored = score(model, _inbox(spark, root, "body").withColumnRenamed("body", "text"),
                    "text", ["msg_id", "text"])
     return scored.select("msg_id", F.col("text").alias("message"),
@@ -152,7 +130,7 @@ def prediction_lines(spark: SparkSession, root: str, model_id: int = PRODUCTION_
 def prediction_label_pairs(spark: SparkSession, root: str,
                            model_id: int = PRODUCTION_MODEL) -> DataFrame:
     """A model's predictions on the clean labelled messages, with the label as double."""
-    model = _one_model(spark, root, "prediction_label_pairs", model_id)
+    model = _one_model(spark, root, model_id)
     clean = clean_labelled(read_table(spark, root, "messages"))
     return score(model, clean, "body", ["msg_id", "label"]).select(
         "msg_id", "prediction", F.col("label").cast("double").alias("label"))
@@ -161,7 +139,7 @@ def prediction_label_pairs(spark: SparkSession, root: str,
 def score_inbox_batch(spark: SparkSession, root: str, model_id: int = PRODUCTION_MODEL,
                       out: str | None = None) -> DataFrame:
     """Score each distinct inbox message once (earliest arrival) and write the rows."""
-    model = _one_model(spark, root, "score_inbox_batch", model_id)
+    model = _one_model(spark, root, model_id)
     scored = score(model, _inbox(spark, root), "body",
                    ["msg_id", "sender", "sent_at", "arrived_at"])
     result = scored.select("msg_id", "sender", "sent_at", "arrived_at", "p1", "prediction")
@@ -174,7 +152,7 @@ def score_adhoc_messages(spark: SparkSession, root: str,
                          messages: list[str | None] | None = None) -> DataFrame:
     """Score a short list of literal messages with every stored model."""
     texts = DEMO_MESSAGES if messages is None else messages
-    _, models = imported_models(spark, root, new_run_dir(spark, "score_adhoc_messages"))
+    models = stored_models(spark, root)
     literal = inline_messages(spark, texts).withColumnRenamed("message", "text")
     scored = score_long(models, literal, "text", ["pos", "text"])
     return scored.select("model_id", "pos", F.col("text").alias("message"), "p0", "p1", "prediction")
@@ -200,7 +178,7 @@ def evaluate_wide(wide: DataFrame, ids, label: str = "label") -> DataFrame:
 
 def evaluate_models_on_messages(spark: SparkSession, root: str) -> DataFrame:
     """Confusion counts and rates of every stored model on the clean labelled table."""
-    _, models = imported_models(spark, root, new_run_dir(spark, "evaluate_models_on_messages"))
+    models = stored_models(spark, root)
     clean = clean_labelled(read_table(spark, root, "messages"))
     wide = score_wide(models, clean, "body", ["label"])
     return evaluate_wide(wide, list(models))
@@ -208,7 +186,7 @@ def evaluate_models_on_messages(spark: SparkSession, root: str) -> DataFrame:
 
 def model_parity(spark: SparkSession, root: str) -> DataFrame:
     """For each pair of stored models, how often they disagree on the inbox."""
-    _, models = imported_models(spark, root, new_run_dir(spark, "model_parity"))
+    models = stored_models(spark, root)
     ids = sorted(models)
     wide = score_wide(models, _inbox(spark, root, "body"), "body", ["msg_id"])
     pairs = [(a, b) for i, a in enumerate(ids) for b in ids[i + 1:]]
@@ -228,8 +206,7 @@ def model_parity(spark: SparkSession, root: str) -> DataFrame:
 def parity_disagreements(spark: SparkSession, root: str, model_a: int = 1001,
                          model_b: int = 1002, top: int = 100) -> DataFrame:
     """The inbox messages on which two models disagree most (largest absolute difference of p1)."""
-    _, models = imported_models(spark, root, new_run_dir(spark, "parity_disagreements"),
-                                only=[model_a, model_b])
+    models = stored_models(spark, root, only=[model_a, model_b])
     wide = score_wide({"a": models[model_a], "b": models[model_b]},
                       _inbox(spark, root, "body"), "body", ["msg_id"])
     differ = wide.where(F.col("prediction_a") != F.col("prediction_b"))
@@ -241,7 +218,7 @@ def parity_disagreements(spark: SparkSession, root: str, model_a: int = 1001,
 def spam_rate_by_sender(spark: SparkSession, root: str, model_id: int = PRODUCTION_MODEL,
                         top: int = 50) -> DataFrame:
     """Senders ranked by how many of their inbox messages the model flags as spam."""
-    model = _one_model(spark, root, "spam_rate_by_sender", model_id)
+    model = _one_model(spark, root, model_id)
     scored = score(model, _inbox(spark, root, "sender", "body"), "body", ["sender"])
     per_sender = scored.groupBy("sender").agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col("prediction") == 1).alias("n_spam"))
@@ -249,6 +226,31 @@ def spam_rate_by_sender(spark: SparkSession, root: str, model_id: int = PRODUCTI
             .orderBy(F.col("n_spam").desc(), F.col("sender").asc()).limit(top))
 
 
+def sender_blocklist_candidates(spark: SparkSession, root: str, model_id: int = PRODUCTION_MODEL,
+                                min_spam: int = 2, min_share: float = 0.3,
+                                out: str | None = None) -> DataFrame:
+    """Senders that the model flags often, with their labelled history, for review.
+
+    A sender qualifies by its inbox alone: at least ``min_spam`` flagged
+    messages that make up at least ``min_share`` of its messages. The
+    candidates are written as a table.
+    """
+    scored = score(_one_model(spark, root, model_id), _inbox(spark, root, "sender", "body"),
+                   "body", ["sender"])
+    flagged = (scored.groupBy("sender")
+               .agg(F.count("*").alias("n"), F.count_if(F.col("prediction") == 1).alias("n_spam"))
+               .withColumn("spam_share", F.col("n_spam") / F.col("n"))
+               .where((F.col("n_spam") >= min_spam) & (F.col("spam_share") >= min_share)))
+    history = (clean_labelled(read_table(spark, root, "messages")).groupBy("sender")
+               .agg(F.count("*").alias("n_labelled"),
+                    F.count_if(F.col("label") == 1).alias("n_labelled_spam"))
+               .withColumn("labelled_spam_share", F.col("n_labelled_spam") / F.col("n_labelled")))
+    target = out or f"{new_run_dir(spark, 'sender_blocklist_candidates')}/candidates"
+    (flagged.join(history, "sender", "left").fillna(0, ["n_labelled", "n_labelled_spam"])
+     .write.mode("overwrite").parquet(target))
+    return spark.read.parquet(target)
+
+
 def model_load(spark: SparkSession, root: str) -> DataFrame:
     """Load each imported model folder in a fresh session and score the inbox."""
     run = new_run_dir(spark, "model_load")
@@ -295,7 +297,7 @@ def _with_variant(model: PipelineModel, variant: str) -> PipelineModel:
 
 def hash_variant_drift(spark: SparkSession, root: str) -> DataFrame:
     """Predictions each model would change if its bucket function switched variant."""
-    _, models = imported_models(spark, root, new_run_dir(spark, "hash_variant_drift"))
+    models = stored_models(spark, root)
     own = {m: hash_variant(mdl) for m, mdl in models.items()}
     other = {"legacy": "current", "current": "legacy"}
     both = {**{f"o{m}": mdl for m, mdl in models.items()},
@@ -379,7 +381,7 @@ def cross_runtime_model_check(spark: SparkSession, root: str) -> DataFrame:
     return totals.select(F.inline(rows))
 
 
-def threshold_table(spark: SparkSession, root: str, job: str) -> DataFrame:
+def threshold_table(spark: SparkSession, root: str) -> DataFrame:
     """Per stored model and threshold k/20 (k = 1..19): spam precision, recall
     and F1 on the clean labelled messages, and the F1 at the model's own
     threshold.
@@ -387,7 +389,7 @@ def threshold_table(spark: SparkSession, root: str, job: str) -> DataFrame:
     Every model scores the table in one pass; the counts at all thresholds
     are conditional sums of that pass, so the table is read once.
     """
-    _, models = imported_models(spark, root, new_run_dir(spark, job))
+    models = stored_models(spark, root)
     thresholds = [k / 20 for k in range(1, 20)]
     clean = clean_labelled(read_table(spark, root, "messages"))
     wide = score_wide(models, clean, "body", ["label"])
@@ -430,7 +432,7 @@ def model_threshold_choice(spark: SparkSession, root: str) -> DataFrame:
     that maximises F1 of the spam class on the clean labelled messages (ties to
     the smaller threshold), with its spam precision and recall and the F1 at
     the model's own threshold."""
-    rows = threshold_table(spark, root, "model_threshold_choice")
+    rows = threshold_table(spark, root)
     best = Window.partitionBy("model_id").orderBy(F.col("f1").desc_nulls_last(), F.col("threshold"))
     return rows.withColumn("_rank", F.row_number().over(best)).where(F.col("_rank") == 1).drop("_rank")
 
@@ -439,7 +441,7 @@ def threshold_for_precision(spark: SparkSession, root: str, target: float = 0.9)
     """For each stored model, the lowest threshold among k/20 whose spam precision
     on the clean labelled messages reaches ``target``, with its precision,
     recall and F1; a model that never reaches it has no row."""
-    rows = (threshold_table(spark, root, "threshold_for_precision")
+    rows = (threshold_table(spark, root)
             .where(F.col("precision_1") >= target))
     lowest = Window.partitionBy("model_id").orderBy(F.col("threshold"))
     return (rows.withColumn("_rank", F.row_number().over(lowest)).where(F.col("_rank") == 1)

@@ -16,7 +16,8 @@ from smsguard.operators.dedup import clean_labelled, distinct_inbox
 from smsguard.operators.split import TEST, TRAIN, keyed_split, random_split
 from smsguard.plans import model_jobs
 from smsguard.plans.csv_jobs import USABLE_LINES_SQL
-from smsguard.plans.model_jobs import PRODUCTION_MODEL, evaluate_wide, evaluation_sql, imported_models
+from smsguard.plans.model_jobs import (PRODUCTION_MODEL, evaluate_wide, evaluation_sql,
+                                       imported_models, stored_models)
 from smsguard.session import new_run_dir
 from smsguard.sources import csv_lines
 from smsguard.sources.tables import read_table
@@ -63,8 +64,7 @@ def retrain_and_compare(spark: SparkSession, root: str,
     """Train a candidate on the keyed training side and compare it with the
     production model on the keyed test side and on the inbox."""
     candidate, _ = _fit_and_save(spark, root, "current", "retrain_and_compare", None)
-    _, stored = imported_models(spark, root, new_run_dir(spark, "retrain_and_compare"),
-                                only=[model_id])
+    stored = stored_models(spark, root, only=[model_id])
     both = {"candidate": candidate, "production": stored[model_id]}
     test = _keyed(spark, root).where(F.col("split") == TEST)
     wide = score_wide(both, test, "body", ["label"])
@@ -173,7 +173,7 @@ def objective(models: dict, rows: DataFrame, reg_param: float = REG_PARAM) -> Da
 
 def logreg_objective(spark: SparkSession, root: str) -> DataFrame:
     """Objective and gradient of every stored model on the clean labelled messages."""
-    _, models = imported_models(spark, root, new_run_dir(spark, "logreg_objective"))
+    models = stored_models(spark, root)
     clean = clean_labelled(read_table(spark, root, "messages"))
     return objective(models, clean).withColumn("model_id", F.col("model_id").cast("bigint"))
 

@@ -8,17 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Column names of each table, in storage order.
-TABLE_COLUMNS = {
-    "messages": ["msg_id", "sender", "received_at", "body", "label"],
-    "sms_lines": ["line_id", "file_name", "line_no", "line"],
-    "inbox": ["msg_id", "sender", "sent_at", "arrived_at", "body"],
-    "models": ["model_id", "name", "spark_version", "num_features", "intercept",
-               "threshold", "created_at"],
-    "model_weights": ["model_id", "bucket", "weight"],
-    "verdicts": ["verdict_id", "msg_id", "scorer", "scored_at", "probability", "prediction"],
-}
-
 
 def table_path(root: str, name: str) -> str:
     """Location of table ``name`` under ``root``."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import re
 
-_INT = re.compile(r"-?\d+\Z")
+_INT = re.compile(r"-?[0-9]+\Z")
 _BLANK = re.compile(r"[ \t\n\x0b\f\r]*\Z")
 
 

@@ -184,3 +184,37 @@ def test_threshold_for_precision_matches_sql(spark, root):
     from tests.conftest import assert_matches_sql
     assert_matches_sql(mj.threshold_for_precision(spark, root), root, mj.THRESHOLD_FOR_PRECISION_SQL)
     assert all(r.precision_1 >= 0.9 for r in mj.threshold_for_precision(spark, root).collect())
+
+
+def test_import_writes_folders_after_a_scoring_job(spark, sf0001, tmp_path):
+    assert mj.score_unlabelled(spark, sf0001).count()
+    paths, models = mj.imported_models(spark, sf0001, str(tmp_path), session=spark.newSession())
+    assert len(paths) == len(models) == 4
+    for path in paths.values():
+        assert (tmp_path / "models" / path.rsplit("/", 1)[1] / "metadata").is_dir()
+
+
+def test_built_models_score_like_saved_ones(spark, sf0001, tmp_path):
+    _, saved = mj.imported_models(spark, sf0001, str(tmp_path))
+    inbox = mj._inbox(spark, sf0001, "body")
+    rows = [sorted(map(tuple, mj.score_long(m, inbox, "body", ["msg_id"]).collect()))
+            for m in (saved, mj.stored_models(spark, sf0001))]
+    assert rows[0] == rows[1]
+
+
+def test_blocklist_candidates_follow_inbox_and_history(spark, odd):
+    inbox, history = {}, {}
+    view = {r.msg_id: r.prediction for r in mj.prediction_view(spark, odd).collect()}
+    for r in mj._inbox(spark, odd, "sender").collect():
+        inbox.setdefault(r.sender, []).append(view[r.msg_id])
+    for r in mj.clean_labelled(mj.read_table(spark, odd, "messages")).collect():
+        history.setdefault(r.sender, []).append(r.label)
+    want = {}
+    for sender, flags in inbox.items():
+        if sum(flags) >= 2 and 10 * sum(flags) >= 3 * len(flags):
+            known = history.get(sender, [])
+            want[sender] = (len(flags), sum(flags), len(known), sum(known),
+                            sum(known) / len(known) if known else None)
+    got = {r.sender: (r.n, r.n_spam, r.n_labelled, r.n_labelled_spam, r.labelled_spam_share)
+           for r in mj.sender_blocklist_candidates(spark, odd).collect()}
+    assert got == want

@@ -32,3 +32,11 @@ def test_report_matches_sql(spark, sf001, job, sql):
 @pytest.mark.parametrize("job,sql", CASES[:3], ids=[c[0].__name__ for c in CASES[:3]])
 def test_report_on_odd_rows(spark, odd, job, sql):
     assert_matches_sql(job(spark, odd), odd, sql)
+
+
+@pytest.mark.parametrize("report", [vr.roc_curve, vr.pr_curve, vr.score_roc_area, vr.score_pr_area])
+def test_curves_of_an_empty_log_have_no_rows(spark, sf0001, tmp_path, report):
+    for name in ("verdicts", "messages"):
+        table = spark.read.parquet(f"{sf0001}/{name}.parquet")
+        (table.where("false") if name == "verdicts" else table).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert report(spark, str(tmp_path)).count() == 0
