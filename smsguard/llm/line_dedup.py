@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smsguard.llm.texts import ASCII_SPACE
+from smsguard.llm.texts import ASCII_SPACE, written
 from smsguard.sources.tables import read_table
 
 MIN_LENGTH = 20
@@ -51,7 +51,8 @@ def dropped_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
              # 96 bits, so that different lines do not meet by chance.
              .select(F.xxhash64("key").alias("h"), F.hash("key").alias("g"),
                      "doc_id", "version", "at"))
-    ordered = (lines.repartitionByRange("h", "g", "doc_id")
+    # Stored first, since a range partitioning reads its input twice.
+    ordered = (written(lines, "line-keys").repartitionByRange("h", "g", "doc_id")
                .sortWithinPartitions("h", "g", "doc_id", "at"))
     held = ordered.groupBy("h", "g", "doc_id").agg(
         F.collect_set(F.struct("version", "at")).alias("places"))
