@@ -22,7 +22,7 @@ from smsguard.llm.texts import text_blocks, written
 from smsguard.sources.tables import read_table
 
 STATES = 8  # the first one is the end of a document
-FREQUENT_WORDS, SHARED_SYMBOLS, ENDING = 16_000, 512, 3
+FREQUENT_WORDS, SHARED_SYMBOLS, ENDING = 48_000, 512, 3
 SYMBOLS = 1 + FREQUENT_WORDS + SHARED_SYMBOLS  # the first one is the end
 FIRST_ROUNDS, FIRST_TOKENS = 25, 400_000
 ROUNDS = 2
