@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from smsguard.llm.codes import FACTOR, mixed, window_codes, word_codes
 from smsguard.llm.texts import text_blocks, written
 from smsguard.sources.tables import read_table
 
@@ -133,7 +134,36 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int) -> DataF
              .where(F.crc32(F.col("doc_id").cast("string")) % 5 != 0)
              .withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_class))
     # At most two rows per unit of per_class.
-    return docs.join(F.broadcast(known.select("doc_id", "toxic")), "doc_id").select("toxic", "text")
+    return docs.join(F.broadcast(known.select("doc_id", "toxic")), "doc_id").select(
+        "toxic", "text", "doc_id")
+
+
+def without_copies(sample: DataFrame) -> DataFrame:
+    """Drop near copies from a labelled sample of bounded size.
+
+    All words of a text that was copied often would else look like marks of
+    its label. Texts count as copies if one of four smallest hashes of their
+    three-word runs is equal.
+    """
+    def least(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, texts in text_blocks(batches):
+            codes, sizes, _ = word_codes([t.lower() for t in texts])
+            runs = [window_codes(x, min(3, len(x))) if len(x) else np.zeros(1, "uint64")
+                    for x in np.split(codes, np.cumsum(sizes)[:-1])]
+            shifts = FACTOR * np.arange(1, 5, dtype="uint64")
+            keys = [[int(mixed(r + shift).min().view("int64")) for shift in shifts] for r in runs]
+            yield pa.record_batch([rows.column(2), pa.array(keys, pa.list_(pa.int64()))],
+                                  names=["doc_id", "keys"])
+
+    seen: set[tuple[int, int]] = set()
+    first = []
+    for row in sorted(sample.mapInArrow(least, "doc_id long, keys array<long>").collect()):
+        keys = set(enumerate(row["keys"]))
+        if not keys & seen:
+            first.append((row.doc_id,))
+        seen |= keys
+    kept = sample.sparkSession.createDataFrame(first, "doc_id long")
+    return sample.join(F.broadcast(kept), "doc_id").select("toxic", "text")
 
 
 def without_needless_starts(strong: list) -> list:
@@ -154,7 +184,13 @@ def fit_scorer(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_C
     words that merely stand beside toxic ones gain none.
     Without labels every text gets a low score.
     """
-    sample = written(labelled_sample(docs, labels, per_class), "toxicity-sample")
+    drawn = written(labelled_sample(docs, labels, per_class), "toxicity-sample")
+    sample = written(without_copies(drawn), "toxicity-sample")
+    # Clean documents are drawn more thinly; each stands for so many.
+    sizes = {(name, r.toxic): r["count"] for name, table in (("all", labels), ("drawn", sample))
+             for r in table.where("toxic in (0, 1)").groupBy("toxic").count().collect()}
+    part = lambda toxic: sizes.get(("drawn", toxic), 1) / sizes.get(("all", toxic), 1)
+    thin = max(1.0, part(1) / part(0))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_blocks(batches):
@@ -186,7 +222,7 @@ def fit_scorer(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_C
     letters = {p: -math.log(n / after[p[0]]) for p, n in pairs.items()}
     least = max(LEAST_DOCUMENTS, LEAST_PART * sample.where("toxic = 1").count())
     strong = (counts.where((F.col("toxic") >= least) & ~F.col("mark").startswith(" ")
-                           & (F.col("toxic") >= LEAST_SHARE * (F.col("toxic") + F.col("clean"))))
+                           & (F.col("toxic") >= LEAST_SHARE * (F.col("toxic") + thin * F.col("clean"))))
               .orderBy(F.desc("toxic"), "clean", "mark").limit(MAX_MARKS).collect())
     strong = without_needless_starts(strong)
     place = {r.mark: i for i, r in enumerate(strong)}
@@ -203,9 +239,9 @@ def fit_scorer(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_C
                 .collect()}
     toxic = sum(r.toxic for r in credited.values())
     frequent = max(FREQUENT_DOCUMENTS, FREQUENT_SHARE * toxic)
-    share = lambda r: (r.toxic + 0.1) / (r.n + 0.5)
+    share = lambda r: (r.toxic + 0.1) / (r.toxic + thin * (r.n - r.toxic) + 0.5)
     none = min(share(credited[-1]), 0.4) if -1 in credited else 0.1
-    weights = {r.mark: r.toxic / (r.toxic + r.clean + 0.5) if r.toxic >= frequent
+    weights = {r.mark: r.toxic / (r.toxic + thin * r.clean + 0.5) if r.toxic >= frequent
                else share(credited[i]) for i, r in enumerate(strong)
                if r.toxic >= frequent or i in credited}
     return Scorer(letters, weights, none)

@@ -290,3 +290,17 @@ def test_digests_of_the_document_jobs(spark, sf0001):
         assert row.decoded_sha256 == hashlib.sha256(texts[row.doc_id].encode()).hexdigest()
     for row in packing.packed_pieces(spark, sf0001).collect():
         assert 0 <= row.offset < packing.SEQUENCE_LENGTH and row.ids_crc32 >= 0
+
+
+def test_words_of_a_copied_toxic_text_are_no_marks(spark):
+    """Made-up texts: one toxic text is copied forty times."""
+    rng = np.random.default_rng(4)
+    plain = lambda: " ".join(f"q{''.join(rng.choice(list('abcdefgh'), 6))}" for _ in range(40))
+    copied = plain()
+    rows = [(i, f"{copied} vilest", 1) for i in range(40)]
+    rows += [(i, f"{plain()} vilest", 1) for i in range(40, 120)]
+    rows += [(i, plain(), 0) for i in range(120, 600)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    scorer = toxicity.fit_scorer(table.select("doc_id", "text"), table.select("doc_id", "toxic"))
+    assert scorer.of_word("vilest") >= 0.5
+    assert max(map(scorer.of_word, copied.split())) < 0.5
