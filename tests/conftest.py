@@ -50,7 +50,8 @@ def odd():
     return data_dir("odd")
 
 
-TABLES = ["messages", "sms_lines", "inbox", "models", "model_weights", "verdicts"]
+TABLES = ["messages", "sms_lines", "inbox", "models", "model_weights", "verdicts",
+          "documents"]
 
 
 def duck_rows(root: str, sql: str):
