@@ -1,9 +1,8 @@
 """Reading ML vectors as plain SQL values.
 
 A Spark ML vector is stored as ``struct<type, size, indices, values>``
-(type 0 sparse, 1 dense). Its JSON form exposes exactly that struct, so
-parsing it back with the declared struct type gives the non-zero entries as
-arrays, with no Python in the path.
+(type 0 sparse, 1 dense); unwrapping it gives the non-zero entries as arrays,
+with no copy and no Python in the path.
 """
 
 from __future__ import annotations
@@ -11,18 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-VECTOR_STRUCT = "struct<type:tinyint,size:int,indices:array<int>,values:array<double>>"
-
-
-def vector_struct(vector: Column | str) -> Column:
-    """The vector as ``struct<type, size, indices, values>``."""
-    col = F.col(vector) if isinstance(vector, str) else vector
-    return F.from_json(F.to_json(F.struct(col.alias("v"))), f"struct<v:{VECTOR_STRUCT}>").getField("v")
-
-
 def vector_entries(vector: Column | str, index: str = "index", value: str = "value") -> Column:
     """``array<struct<index:int, value:double>>`` of the non-zero entries."""
-    v = vector_struct(vector)
+    v = F.unwrap_udt(vector)
     values = v.getField("values")
     indices = F.when(v.getField("type") == 1,
                      F.sequence(F.lit(0), F.size(values) - 1)).otherwise(v.getField("indices"))

@@ -9,7 +9,7 @@ and deduplicated once and all models score it in the same tasks.
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import Tokenizer
+from pyspark.ml.feature import CountVectorizerModel, HashingTF, SQLTransformer, Tokenizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,48 +17,66 @@ from pyspark.sql import functions as F
 OUTPUTS = ("margin", "p0", "p1", "prediction")
 
 
-def _input_col(model: PipelineModel) -> str:
-    return model.stages[0].getInputCol()
+# Tokens whose last bytes every bucket function mixes differently.
+_PROBES = ("a", "bc", "def")
 
 
+def _counting(model: PipelineModel) -> tuple:
+    """Equal for models that count tokens alike, so that one count serves them all."""
+    middle = model.stages[1:-1]
+    if [type(s) for s in middle] == [HashingTF]:
+        hashing = middle[0]
+        return hashing.getNumFeatures(), hashing.getBinary(), *map(hashing.indexOf, _PROBES)
+    if [type(s) for s in middle] == [SQLTransformer, CountVectorizerModel]:
+        terms, counts = middle
+        return terms.getStatement(), counts.getBinary(), counts.getMinTF(), *counts.vocabulary
+    return tuple(s.uid for s in middle)
 
-def _shared_tokens(models: dict) -> bool:
-    """True when every model starts with a stock tokenizer, so one tokenization
-    can feed them all."""
-    return all(isinstance(m.stages[0], Tokenizer) and len(m.stages) > 1 for m in models.values())
+
+def with_counts(models: dict, df: DataFrame, text: str) -> tuple[DataFrame, dict]:
+    """Add the features of ``text`` for every model, each kind of count once.
+
+    Returns the rows and, per model id, the name of its features column. When
+    all models start with the stock tokenizer (which has no parameters besides
+    its columns), the text is tokenized once.
+    """
+    stock = all(isinstance(m.stages[0], Tokenizer) and len(m.stages) > 1 for m in models.values())
+    current = Tokenizer(inputCol=text, outputCol="_sms_words").transform(df) if stock else df
+    made: dict[tuple, str] = {}
+    names = {}
+    for mid, model in models.items():
+        kind = _counting(model) if stock else (mid,)
+        if kind not in made:
+            made[kind] = f"_sms_counts_{len(made)}"
+            first, last = model.stages[0], model.stages[-1]
+            staged = (current.withColumn(first.getOutputCol(), F.col("_sms_words")) if stock
+                      else current.withColumn(first.getInputCol(), F.col(text)))
+            out = PipelineModel(model.stages[1 if stock else 0:-1]).transform(staged)
+            current = out.select(*current.columns, F.col(last.getFeaturesCol()).alias(made[kind]))
+        names[mid] = made[kind]
+    return current, names
 
 
 def score_wide(models: dict, df: DataFrame, text: Column | str, keep: list[str]) -> DataFrame:
     """Score ``text`` with every model, one row per input row.
 
     Returns ``keep`` plus ``margin_<id>``, ``p0_<id>``, ``p1_<id>`` and
-    ``prediction_<id>`` per model id. A NULL text scores as empty text. When
-    all models start with the stock tokenizer (which has no parameters
-    besides its columns), the text is tokenized once and each model applies
-    only its remaining stages.
+    ``prediction_<id>`` per model id. A NULL text scores as empty text. Models
+    that count tokens alike share one count.
     """
     text_col = F.col(text) if isinstance(text, str) else text
-    current = df.select(*keep, F.coalesce(text_col, F.lit("")).alias("_sms_text"))
-    shared = _shared_tokens(models)
-    if shared:
-        current = Tokenizer(inputCol="_sms_text", outputCol="_sms_words").transform(current)
-    base_cols = list(current.columns)
+    texts = df.select(*keep, F.coalesce(text_col, F.lit("")).alias("_sms_text"))
+    current, counts = with_counts(models, texts, "_sms_text")
     for mid, model in models.items():
         lr = model.stages[-1]
-        if shared:
-            staged = current.withColumn(model.stages[0].getOutputCol(), F.col("_sms_words"))
-            out = PipelineModel(model.stages[1:]).transform(staged)
-        else:
-            staged = current.withColumn(_input_col(model), F.col("_sms_text"))
-            out = model.transform(staged)
+        out = lr.transform(current.withColumn(lr.getFeaturesCol(), F.col(counts[mid])))
         raw = vector_to_array(F.col(lr.getRawPredictionCol()))
         prob = vector_to_array(F.col(lr.getProbabilityCol()))
         current = out.select(
-            *base_cols,
+            *current.columns,
             raw[1].alias(f"margin_{mid}"), prob[0].alias(f"p0_{mid}"), prob[1].alias(f"p1_{mid}"),
             F.col(lr.getPredictionCol()).alias(f"prediction_{mid}"))
-        base_cols = list(current.columns)
-    return current.drop("_sms_text", "_sms_words")
+    return current.drop("_sms_text", "_sms_words", *counts.values())
 
 
 def score_long(models: dict, df: DataFrame, text: Column | str, keep: list[str],

@@ -1,7 +1,8 @@
 """Train/test splits of the labelled messages.
 
-* ``random_split`` is Spark's seeded ``randomSplit``: each row draws from a
-  per-partition generator, so membership depends on the partitioning.
+* ``random_split`` draws once per row from a seeded generator per partition,
+  so membership depends on the partitioning; store the result before reading
+  it twice.
 * ``keyed_split`` assigns each row by the MD5 digest of ``"<seed>:<key>"``:
   the first 8 hex digits as an unsigned integer, modulo 100, below the
   training percentage means training. It is a per-row expression, so the
@@ -34,7 +35,6 @@ def keyed_split(df: DataFrame, key: str = "msg_id", seed: int = 42,
     return df.withColumn("split", keyed_side(key, seed, train_percent))
 
 
-def random_split(df: DataFrame, weights=(0.8, 0.2), seed: int = 42) -> tuple[DataFrame, DataFrame]:
-    """Seeded ``randomSplit`` into (train, test); disjoint, complete, approximate sizes."""
-    train, test = df.randomSplit(list(weights), seed)
-    return train, test
+def random_split(df: DataFrame, train_share: float = 0.8, seed: int = 42) -> DataFrame:
+    """Add a ``split`` column ('train' or 'test') from one seeded draw per row."""
+    return df.withColumn("split", F.when(F.rand(seed) < train_share, F.lit(TRAIN)).otherwise(F.lit(TEST)))

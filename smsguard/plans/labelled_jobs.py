@@ -5,47 +5,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from smsguard.operators import dedup
 from smsguard.operators.dedup import clean_labelled, distinct_messages, quarantine_reason
 from smsguard.operators.split import TEST, TRAIN, keyed_split, random_split
 from smsguard.session import new_run_dir
-from smsguard.sources.tables import read_table
+from smsguard.sources.tables import read_table, stored
 
 _COLUMNS = ["msg_id", "sender", "received_at", "body", "label"]
 
 
-def split_labelled(messages: DataFrame, table: str, quarantine: str) -> None:
-    """Write the clean labelled table and the quarantine from one deduplication.
+def clean_labelled_messages(spark: SparkSession, root: str) -> DataFrame:
+    """One row per usable message (body present, label 0 or 1), written as a table.
 
-    Each distinct message is written once to a staging table partitioned by
-    ``status``; the clean table and the quarantine are then plain tables
-    written from its two partitions.
+    The same write sets failing messages aside, with their reason, under the
+    status ``quarantined``.
     """
-    staged = f"{table}__staged"
     reason = quarantine_reason()
-    status = F.when(reason.isNull(), F.lit("clean")).otherwise(F.lit("quarantined"))
-    (distinct_messages(messages.select(*_COLUMNS))
-     .withColumn("reason", reason).withColumn("status", status)
-     .write.mode("overwrite").partitionBy("status").parquet(staged))
-    spark = messages.sparkSession
-    (spark.read.parquet(staged).where(F.col("status") == "clean").select(*_COLUMNS)
-     .write.mode("overwrite").parquet(table))
-    (spark.read.parquet(staged).where(F.col("status") == "quarantined").select("msg_id", "reason")
-     .write.mode("overwrite").parquet(quarantine))
-
-
-def clean_labelled_messages(spark: SparkSession, root: str) -> DataFrame:
-    """One row per usable message (body present, label 0 or 1), written as a table;
-    failing messages go to a quarantine table with their reason."""
-    run = new_run_dir(spark, "clean_labelled_messages")
-    split_labelled(read_table(spark, root, "messages"), f"{run}/clean", f"{run}/quarantine")
-    return spark.read.parquet(f"{run}/clean")
+    rows = distinct_messages(read_table(spark, root, "messages", *_COLUMNS)).select(
+        *_COLUMNS, reason.alias("reason"),
+        F.when(reason.isNull(), F.lit("clean")).otherwise(F.lit("quarantined")).alias("status"))
+    rows = stored(rows, f"{new_run_dir(spark, 'clean_labelled_messages')}/messages", by="status")
+    return rows.where(F.col("status") == "clean").select(*_COLUMNS)
 
 
 def label_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Messages that cannot train or evaluate, with the first failed check, written aside."""
-    run = new_run_dir(spark, "label_quarantine")
-    split_labelled(read_table(spark, root, "messages"), f"{run}/clean", f"{run}/quarantine")
-    return spark.read.parquet(f"{run}/quarantine")
+    failing = dedup.label_quarantine(read_table(spark, root, "messages", "msg_id", "body", "label"))
+    return stored(failing, f"{new_run_dir(spark, 'label_quarantine')}/quarantine")
 
 
 def _clean(spark: SparkSession, root: str) -> DataFrame:
@@ -59,9 +45,7 @@ def keyed_split_job(spark: SparkSession, root: str) -> DataFrame:
 
 def train_test_split(spark: SparkSession, root: str) -> DataFrame:
     """The clean labelled messages split at random 80/20 with seed 42."""
-    train, test = random_split(_clean(spark, root).select("msg_id", "label"))
-    return (train.withColumn("split", F.lit(TRAIN))
-            .unionByName(test.withColumn("split", F.lit(TEST))))
+    return random_split(_clean(spark, root).select("msg_id", "label"))
 
 
 def split_class_balance(spark: SparkSession, root: str) -> DataFrame:

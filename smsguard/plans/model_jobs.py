@@ -24,7 +24,7 @@ from smsguard.modeling.stages import hashing_stages
 from smsguard.operators.dedup import clean_labelled, distinct_inbox, distinct_messages
 from smsguard.session import new_run_dir
 from smsguard.sources.inline import inline_messages
-from smsguard.sources.tables import read_table
+from smsguard.sources.tables import read_table, stored
 
 PRODUCTION_MODEL = 1003
 # The four demonstration messages scored when no list is given, in order.
@@ -119,11 +119,11 @@ def prediction_lines(spark: SparkSession, root: str, model_id: int = PRODUCTION_
                      out: str | None = None) -> DataFrame:
     """Each scored inbox message rendered as one line; the lines are written as text."""
     view = prediction_view(spark, root, model_id)
-    lines = view.select("msg_id", prediction_line(
+    run = new_run_dir(spark, "prediction_lines")
+    lines = stored(view.select("msg_id", prediction_line(
         F.col("message"), F.col("probability")[0], F.col("probability")[1],
-        F.col("prediction")).alias("line"))
-    target = out or f"{new_run_dir(spark, 'prediction_lines')}/lines"
-    lines.select("line").write.mode("overwrite").text(target)
+        F.col("prediction")).alias("line")), f"{run}/lines")
+    lines.select("line").write.mode("overwrite").text(out or f"{run}/text")
     return lines
 
 

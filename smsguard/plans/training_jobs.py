@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from smsguard.functions import rates
 from smsguard.modeling.fit import fit_classifier, weights_table
-from smsguard.modeling.persist import save_pipeline
-from smsguard.modeling.scoring import score_wide
+from smsguard.modeling.persist import load_pipeline, save_pipeline
+from smsguard.modeling.scoring import score_wide, with_counts
 from smsguard.modeling.stages import REG_PARAM
 from smsguard.operators.dedup import clean_labelled, distinct_inbox
 from smsguard.operators.split import TEST, TRAIN, keyed_split, random_split
@@ -20,7 +20,7 @@ from smsguard.plans.model_jobs import (PRODUCTION_MODEL, evaluate_wide, evaluati
                                        imported_models, stored_models)
 from smsguard.session import new_run_dir
 from smsguard.sources import csv_lines
-from smsguard.sources.tables import read_table
+from smsguard.sources.tables import read_table, stored
 
 
 def _training_rows(df: DataFrame, text: str = "body") -> DataFrame:
@@ -89,22 +89,39 @@ def retrain_and_compare(spark: SparkSession, root: str,
                             rates.area_under_roc().alias("area_under_roc"), "n_disagree_inbox")
 
 
-def train_and_evaluate(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """The classifier end to end: read the uploaded CSV lines, split 80/20
-    at random with seed 42, fit, save the model and report holdout metrics."""
-    lines = read_table(spark, root, "sms_lines", "line_id", "file_name", "line_no", "line")
+def train_on_lines(lines: DataFrame, model_path: str) -> DataFrame:
+    """Fit the classifier on 80% of the usable CSV lines, drawn at random with
+    seed 42, save it to ``model_path`` and report metrics of the other 20%.
+
+    The lines are parsed and drawn once; training and evaluation read the result.
+    """
+    run = new_run_dir(lines.sparkSession, "train_on_lines")
     rows = csv_lines.usable(lines).select("message", F.col("label").cast("double").alias("label"))
-    train, test = random_split(rows, (0.8, 0.2), 42)
-    model = fit_classifier(train)
-    save_pipeline(model, out or f"{new_run_dir(spark, 'train_and_evaluate')}/model")
-    n_train = train.count()
+    rows = stored(random_split(rows), f"{run}/rows", by="split")
+    train, test = (rows.where(F.col("split") == side) for side in (TRAIN, TEST))
+    model = fit_classifier(train.drop("split"))
+    save_pipeline(model, model_path)
     scored = score_wide({"m": model}, test, "message", ["label"])
     counts = scored.agg(F.count(F.lit(1)).alias("n_test"),
                         *rates.confusion_counts("label", "prediction_m"))
-    return counts.select(F.lit(n_train).cast("bigint").alias("n_train"), "n_test",
+    return counts.select(F.lit(train.count()).cast("bigint").alias("n_train"), "n_test",
                          "tn", "fp", "fn", "tp", *rates.all_rates())
 
 
+def train_and_evaluate(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The classifier end to end on the uploaded CSV lines: split, fit, save, evaluate."""
+    lines = read_table(spark, root, "sms_lines", "line_id", "file_name", "line_no", "line")
+    return train_on_lines(lines, out or f"{new_run_dir(spark, 'train_and_evaluate')}/model")
+
+
+def evaluate_model_folder(spark: SparkSession, model_path: str, csv_path: str) -> DataFrame:
+    """Counts and rates of the classifier saved at ``model_path`` on every usable
+    line of the CSV files at ``csv_path``."""
+    rows = csv_lines.usable(csv_lines.read_files(spark, csv_path))
+    wide = score_wide({0: load_pipeline(spark, model_path)}, rows, "message", ["label"])
+    return evaluate_wide(wide, [0]).drop("model_id")
+
+
 def evaluate_saved_model(spark: SparkSession, root: str) -> DataFrame:
     """Every stored model, saved and loaded back, evaluated on every usable
     uploaded CSV line (training lines included)."""
@@ -126,34 +143,37 @@ def objective(models: dict, rows: DataFrame, reg_param: float = REG_PARAM) -> Da
     objective = mean log loss + (reg / 2) * sum_j (s_j w_j)^2, with s_j the
     sample standard deviation of bucket j's counts and the intercept free.
     The gradient is ``mean((p1 - y) x_j) + reg * s_j^2 * w_j`` per weight and
-    ``mean(p1 - y)`` for the intercept. One pass per model feeds three
+    ``mean(p1 - y)`` for the intercept. One pass over the rows feeds the
     ``Summarizer`` aggregations (the aggregator the fit itself uses): the
-    standard deviations, and the sums of counts weighted by p1 and by y,
-    whose difference is the data part of the gradient. Only vectors of one
-    value per bucket leave the executors.
+    standard deviations and the sums of counts weighted by y once for all
+    models that count alike, and the sums weighted by p1 per model. Only
+    vectors of one value per bucket leave the executors.
     """
     spark = rows.sparkSession
-    clean = rows.select("body", F.col("label").cast("double").alias("y"))
-    totals, coefficients = None, []
+    current, counts = with_counts(
+        models, rows.select("body", F.col("label").cast("double").alias("y")), "body")
+    total = lambda x, weight: vector_to_array(
+        Summarizer.metrics("sum").summary(F.col(x), F.col(weight)).getField("sum"))
+    aggs = [F.count(F.lit(1)).alias("n")]
+    for x in dict.fromkeys(counts.values()):
+        sd = Summarizer.metrics("std").summary(F.col(x)).getField("std")
+        aggs += [vector_to_array(sd).alias(f"sd_{x}"), total(x, "y").alias(f"sy_{x}")]
+    per_model, coefficients = [], []
     for mid, model in models.items():
-        lr = model.stages[-1]
-        staged = clean.withColumn(model.stages[0].getInputCol(), F.col("body"))
-        out = model.transform(staged)
+        lr, x = model.stages[-1], counts[mid]
+        out = lr.transform(current.withColumn(lr.getFeaturesCol(), F.col(x)))
         z = vector_to_array(lr.getRawPredictionCol())[1]
-        p1 = vector_to_array(lr.getProbabilityCol())[1]
-        scored = out.select(F.col(lr.getFeaturesCol()).alias("x"), "y", p1.alias("p1"),
-                            F.when(F.col("y") == 1, _softplus(-z)).otherwise(_softplus(z)).alias("loss"))
-        one = scored.agg(
-            F.count(F.lit(1)).alias("n"), F.sum("loss").alias("loss_sum"),
-            F.sum(F.col("p1") - F.col("y")).alias("r_sum"),
-            Summarizer.metrics("std").summary(F.col("x")).alias("sd"),
-            Summarizer.metrics("sum").summary(F.col("x"), F.col("p1")).alias("sp"),
-            Summarizer.metrics("sum").summary(F.col("x"), F.col("y")).alias("sy"),
-        ).select(F.lit(mid).alias("model_id"), "n", "loss_sum", "r_sum",
-                 vector_to_array("sd.std").alias("sd"), vector_to_array("sp.sum").alias("sp"),
-                 vector_to_array("sy.sum").alias("sy"))
-        totals = one if totals is None else totals.unionByName(one)
+        current = out.select(
+            *current.columns, vector_to_array(lr.getProbabilityCol())[1].alias(f"p1_{mid}"),
+            F.when(F.col("y") == 1, _softplus(-z)).otherwise(_softplus(z)).alias(f"loss_{mid}"))
+        aggs += [F.sum(f"loss_{mid}").alias(f"loss_{mid}"), total(x, f"p1_{mid}").alias(f"sp_{mid}"),
+                 F.sum(F.col(f"p1_{mid}") - F.col("y")).alias(f"r_{mid}")]
+        per_model.append(F.struct(
+            F.lit(mid).alias("model_id"), "n", F.col(f"loss_{mid}").alias("loss_sum"),
+            F.col(f"r_{mid}").alias("r_sum"), F.col(f"sd_{x}").alias("sd"),
+            F.col(f"sp_{mid}").alias("sp"), F.col(f"sy_{x}").alias("sy")))
         coefficients.append((mid, [float(w) for w in lr.coefficients.toArray()]))
+    totals = current.agg(*aggs).select(F.inline(F.array(*per_model)))
     id_type = totals.schema["model_id"].dataType.simpleString()
     weights = spark.createDataFrame(coefficients, f"model_id {id_type}, w array<double>")
     joined = totals.join(weights, on="model_id")

@@ -18,3 +18,13 @@ def read_table(spark: SparkSession, root: str, name: str, *columns: str) -> Data
     """Read table ``name`` from folder ``root``, keeping only ``columns`` if given."""
     df = spark.read.parquet(table_path(root, name))
     return df.select(*columns) if columns else df
+
+
+def stored(df: DataFrame, folder: str, by: str | None = None) -> DataFrame:
+    """Write ``df`` once to the new folder ``folder`` and read it back.
+
+    Later steps then repeat no work. Rows can be laid out by the values of
+    column ``by``, so that a filter on it reads only its part.
+    """
+    (df.write.partitionBy(by) if by else df.write).parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

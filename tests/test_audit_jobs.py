@@ -62,3 +62,14 @@ def test_drift_is_zero_in_the_first_week(spark, root):
     assert all(abs(r.psi) < 1e-12 for r in first.values())
     assert all(r.psi >= -1e-12 for r in rows)
     assert all(r.week.weekday() == 0 for r in rows)
+
+
+def test_distinct_senders_are_close_to_the_exact_count(spark, root):
+    days = collections.defaultdict(set)
+    for r in pq.read_table(f"{root}/inbox.parquet").to_pylist():
+        senders = days[r["sent_at"].astimezone(dt.timezone.utc).date()]
+        if r["sender"] is not None:
+            senders.add(r["sender"])
+    got = {r.day: r.senders for r in aj.approx_distinct_senders_by_day(spark, root).collect()}
+    assert set(got) == set(days)
+    assert all(abs(got[day] - len(senders)) <= 0.05 * len(senders) for day, senders in days.items())

@@ -13,8 +13,13 @@ from smsguard.modeling.fit import fit_classifier
 from smsguard.modeling.persist import load_pipeline, save_pipeline
 from smsguard.modeling.scoring import score
 from smsguard.operators.dedup import clean_labelled
+from smsguard.plans import model_jobs
 from smsguard.plans import training_jobs as tr
+from smsguard.plans.csv_jobs import export_training_csv
+from smsguard.plans.labelled_jobs import KEYED_SPLIT_SQL
+from smsguard.sources.csv_lines import read_files, usable
 from tests import bruteforce as bf
+from tests.conftest import duck_rows
 from tests.csvrules import is_blank, parse
 
 
@@ -102,6 +107,24 @@ def test_retrain_and_compare(spark, sf001):
     for r in rows.values():
         assert r.tn + r.fp + r.fn + r.tp == r.n
     assert rows["candidate"].n_disagree_inbox == rows["1003"].n_disagree_inbox
+    assert rows["candidate"].area_under_roc >= 0.75
+    test_side = (f"(SELECT m.msg_id, m.body, m.label FROM {model_jobs._CLEAN_MESSAGES} m "
+                 f"JOIN ({KEYED_SPLIT_SQL}) k USING (msg_id) WHERE k.split = 'test')")
+    names, evaluated = duck_rows(sf001, model_jobs.evaluation_sql(test_side))
+    want = next(r for r in (dict(zip(names, x)) for x in evaluated) if r["model_id"] == 1003)
+    assert all(rows["1003"][c] == want[c] for c in ("n", "tn", "fp", "fn", "tp"))
+
+
+def test_exported_csv_trains_a_model_that_is_evaluated_from_its_folder(spark, sf001, tmp_path):
+    csv, model = f"{tmp_path}/csv", f"{tmp_path}/model"
+    lines = export_training_csv(spark, sf001, out=csv)
+    usable_lines = usable(lines.selectExpr("msg_id line_id", "'' file_name", "0 line_no", "line")).count()
+    trained = tr.train_on_lines(read_files(spark, csv), model).first()
+    assert trained.n_train + trained.n_test == usable_lines
+    assert trained.area_under_roc >= 0.75
+    evaluated = tr.evaluate_model_folder(spark, model, csv).first()
+    assert evaluated.n == usable_lines
+    assert evaluated.tp >= trained.tp and evaluated.tn >= trained.tn
 
 
 def test_evaluate_saved_model_matches_sql(spark, sf001, odd):

@@ -1,5 +1,6 @@
 """Scorer reports from the verdict log, checked against their reference SQL."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from smsguard.plans import verdict_reports as vr
@@ -29,7 +30,7 @@ def test_report_matches_sql(spark, sf001, job, sql):
     assert_matches_sql(job(spark, sf001), sf001, sql)
 
 
-@pytest.mark.parametrize("job,sql", CASES[:3], ids=[c[0].__name__ for c in CASES[:3]])
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_report_on_odd_rows(spark, odd, job, sql):
     assert_matches_sql(job(spark, odd), odd, sql)
 
@@ -40,3 +41,17 @@ def test_curves_of_an_empty_log_have_no_rows(spark, sf0001, tmp_path, report):
         table = spark.read.parquet(f"{sf0001}/{name}.parquet")
         (table.where("false") if name == "verdicts" else table).write.parquet(f"{tmp_path}/{name}.parquet")
     assert report(spark, str(tmp_path)).count() == 0
+
+
+def test_quantiles_lie_near_their_rank(spark, sf001):
+    values = {}
+    for r in pq.read_table(f"{sf001}/verdicts.parquet").to_pylist():
+        if r["probability"] is not None:
+            values.setdefault(r["scorer"], []).append(r["probability"][1])
+    got = vr.score_quantiles(spark, sf001).collect()
+    assert len(got) == 9 * len(values)
+    for r in got:
+        of = values[r.scorer]
+        below, upto = (sum(map(test, of)) for test in (lambda s: s < r.value, lambda s: s <= r.value))
+        assert r.value in of
+        assert below - 0.01 * len(of) <= r.q * len(of) <= upto + 0.01 * len(of)
