@@ -4,7 +4,8 @@ Each document's set of word shingles is reduced to registers: for every bucket
 the smallest hash, stored as its number of leading zeros and the mantissa bits
 after them. Every bucket sees every shingle under a hash of its own, so short
 documents leave no bucket empty. Documents that share a band of registers meet
-at one leader per band, never as all pairs; the share of equal registers,
+at leaders of their band until no two of different groups are left that have
+not met; the share of equal registers,
 corrected for chance collisions, discards hopeless pairs; the rest are
 confirmed on the full sets. Documents with equal sets count as one throughout.
 """
@@ -144,6 +145,71 @@ def confirmed_links(pairs: DataFrame, docs: DataFrame, width: int, percent: int)
             .mapInArrow(compare, "a long, b long"))
 
 
+def shared_bands(single: DataFrame) -> DataFrame:
+    """``key``, ``doc_id``, ``n_shingles`` and ``size`` of bands with several documents.
+
+    ``turn`` spreads the documents of a band over 0 to ``size`` at random.
+    """
+    band = F.explode(F.sequence(F.lit(0), F.lit(BUCKETS // BAND - 1))).alias("band")
+    bands = (single.select("doc_id", "n_shingles", "sketch", band)
+             .select("doc_id", "n_shingles", F.xxhash64("band", F.expr(
+                 f"substring(sketch, band * {2 * BAND} + 1, {2 * BAND})")).alias("key")))
+    sizes = bands.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
+    turn = F.pmod(F.xxhash64("key", "doc_id"), F.lit(1 << 30)) / float(1 << 30) * F.col("size")
+    return bands.join(sizes, "key").withColumn("turn", turn)
+
+
+def linked_groups(docs: DataFrame, single: DataFrame, width: int, percent: int) -> DataFrame:
+    """``node`` and ``component`` of all documents linked with another one.
+
+    First every band meets its document with the most company in all bands,
+    which is the original where many copies were edited separately. Bands that
+    then still hold several components take further leaders, eight times as
+    many in every round, until each two of their documents have met or belong
+    to one component.
+    """
+    bands = written(shared_bands(single), "shared-bands")
+    company = bands.groupBy("doc_id").agg(F.sum("size").alias("company"))
+    leaders = bands.join(company, "doc_id").groupBy("key").agg(
+        F.max_by(F.struct("doc_id", "n_shingles"), F.struct("company", -F.col("doc_id"))).alias("first"))
+    leaders = leaders.select("key", F.col("first.doc_id").alias("leader"),
+                             F.col("first.n_shingles").alias("leader_shingles"))
+    pairs = bands.join(leaders, "key").where("doc_id <> leader")
+    links = tested = groups = None
+    low, high = 0, 8
+    while True:
+        # Sets of too different sizes cannot be similar enough.
+        pairs = (pairs.where(100 * F.least("n_shingles", "leader_shingles")
+                             >= percent * F.greatest("n_shingles", "leader_shingles"))
+                 .select(F.greatest("doc_id", "leader").alias("a"),
+                         F.least("doc_id", "leader").alias("b")).distinct())
+        if tested is not None:
+            pairs = pairs.join(tested, ["a", "b"], "left_anti")
+        pairs = written(likely_pairs(pairs, single), "pairs")
+        if groups is None or not pairs.isEmpty():
+            more = written(confirmed_links(pairs, docs, width, percent), "confirmed-links")
+            links = more if links is None else links.union(more)
+            tested = pairs if tested is None else tested.union(pairs)
+            groups = components(links)
+
+        # In smaller bands every document has led.
+        placed = (bands.where(F.col("size") > low).drop("component")
+                  .join(groups, F.col("doc_id") == F.col("node"), "left")
+                  .withColumn("component", F.coalesce("component", "doc_id")).drop("node"))
+        several = (placed.groupBy("key").agg(F.min("component").alias("low"),
+                                             F.max("component").alias("high"))
+                   .where("low < high").select("key"))
+        bands = written(placed.join(several, "key"), "open-bands")
+        if bands.isEmpty():
+            return groups
+        leaders = bands.where((F.col("turn") >= low) & (F.col("turn") < high)).select(
+            "key", F.col("doc_id").alias("leader"), F.col("n_shingles").alias("leader_shingles"),
+            F.col("component").alias("leader_component"), F.col("turn").alias("leader_turn"))
+        pairs = bands.join(leaders, "key").where(
+            "component <> leader_component and turn >= leader_turn")
+        low, high = high, 8 * high
+
+
 def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS,
                     percent: int = SIMILARITY_PERCENT, doc_id: str = "doc_id",
                     text: str = "text") -> DataFrame:
@@ -159,34 +225,9 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS,
     # One representative for each distinct set.
     single = written(sketches.where("doc_id is not null and n_shingles > 0")
                      .groupBy("set_code").agg(F.min("doc_id").alias("doc_id"),
+                                              F.first("n_shingles").alias("n_shingles"),
                                               F.first("sketch").alias("sketch")), "distinct-sets")
-    band = F.explode(F.sequence(F.lit(0), F.lit(BUCKETS // BAND - 1))).alias("band")
-    bands = (single.select("doc_id", "sketch", band)
-             .select("doc_id", F.xxhash64("band", F.expr(
-                 f"substring(sketch, band * {2 * BAND} + 1, {2 * BAND})")).alias("key")))
-
-    leaders = bands.groupBy("key").agg(F.min("doc_id").alias("b"), F.count("*").alias("n"))
-    pairs = (bands.join(leaders.where("n > 1"), "key").where("doc_id <> b")
-             .select(F.col("doc_id").alias("a"), "b").distinct())
-    links = written(confirmed_links(written(likely_pairs(pairs, single), "pairs"), docs, width,
-                                    percent), "confirmed-links")
-    groups = components(links)
-
-    # Where a band still holds several components, its documents also meet a
-    # leader drawn per band, so that a chain of copies is not cut at the first.
-    placed = (bands.join(groups, bands.doc_id == groups.node, "left")
-              .select("key", "doc_id", F.coalesce("component", "doc_id").alias("component")))
-    drawn = (placed.groupBy("key").agg(
-        F.min("component").alias("low"), F.max("component").alias("high"),
-        F.min_by(F.struct("doc_id", "component"), F.xxhash64("key", "doc_id")).alias("leader"))
-        .where("low < high"))
-    pairs = (placed.join(drawn, "key").where("component <> leader.component")
-             .select(F.greatest("doc_id", "leader.doc_id").alias("a"),
-                     F.least("doc_id", "leader.doc_id").alias("b")).distinct()
-             .join(written(pairs, "seen-pairs"), ["a", "b"], "left_anti"))
-    more = confirmed_links(written(likely_pairs(pairs, single), "pairs"), docs, width, percent)
-    groups = components(links.union(more))
-
+    groups = linked_groups(docs, single, width, percent)
     named = (single.join(groups, single.doc_id == groups.node, "left")
              .select("set_code", F.coalesce("component", "doc_id").alias("component")))
     return (sketches.join(named, "set_code", "left")

@@ -170,6 +170,28 @@ def test_near_copies_equal_all_pairs(spark, docs, empty, sf0001):
     assert {5, 6, 7} & set(ids) == {5}
 
 
+def test_separately_edited_copies_are_one_group(spark):
+    """Made-up texts: copies are like their original, but not like each other."""
+    rng = np.random.default_rng(3)
+
+    def edited(words, n):
+        words = list(words)
+        for at in rng.choice(len(words) // 6 - 1, n, replace=False):
+            words[6 * at + 5] = f"new{rng.integers(1 << 40)}"
+        return words
+
+    first = [f"w{i}" for i in range(300)]
+    rows = [(i, " ".join(edited(first, 6))) for i in range(400)] + [(1000, " ".join(first))]
+    # Originals of the same template, each with its own copies.
+    originals = [edited(first[::-1], 8) for _ in range(12)]
+    rows += [(2000 + i, " ".join(edited(originals[i % 12], 5))) for i in range(180)]
+    rows += [(3000 + i, " ".join(x)) for i, x in enumerate(originals)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_dedup.near_duplicates(table).collect()}
+    assert {got[i] for i in [*range(400), 1000]} == {0}
+    assert got == {i: group for i, (_, group) in brute_groups(dict(rows), 5, 80).items()}
+
+
 def test_a_chain_of_links_is_one_component(spark):
     links = spark.createDataFrame([(i + 1, i) for i in range(40)] + [(100, 101)], "a long, b long")
     got = {r.node: r.component for r in components(links).collect()}
