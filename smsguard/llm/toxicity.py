@@ -3,7 +3,8 @@
 Disguised words are read through a noisy channel: each written character may
 stand for another letter, for nothing (separators) or for a repetition, and
 the cheapest reading under a character model is found by Viterbi search over
-these alternatives. Words and word beginnings that mark toxic texts are
+these alternatives. A blank between single letters may be a word break or
+nothing; the likeliest words decide. Words and word beginnings that mark toxic texts are
 learned from labelled documents and looked up in the restored text.
 """
 
@@ -43,7 +44,9 @@ REMEMBERED = 400_000
 
 _TRIPLE = re.compile(r"(.)\1\1").search
 _TRIPLES = re.compile(r"(.)\1\1+").finditer
-_SPACED = re.compile(rb"(?<!\S)\S\s\S\s\S\s\S(?!\S)").search
+_SIGN = rb"(?:[^\s\x80-\xff]|[\xc2-\xf4][\x80-\xbf]+)"
+# Two or more words of one character each.
+_SPACED = re.compile(rb"(?<!\S)" + _SIGN + rb"(?:\s+" + _SIGN + rb")+(?!\S)").findall
 
 
 def restore(written_as: str, letters: dict[str, float]) -> str:
@@ -82,30 +85,55 @@ def marks(word: str, letters: dict[str, float] | None) -> list[str]:
             for m in (part, *(part[:n] + "*" for n in STARTS if len(part) >= n))]
 
 
-def spaced_words(words: list[bytes]) -> list[str]:
-    """Words written letter by letter with spaces between."""
-    found, run = [], []
-    for w in [*words, b"  "]:
-        if len(w) == 1:
-            run.append(w.decode())
-        else:
-            if len(run) > 3:
-                found.append("".join(run))
-            run = []
-    return found
-
-
 class Scorer:
     """Looks up the strongest mark of each text; remembers words of a block."""
 
-    def __init__(self, letters: dict[str, float], weights: dict[str, float], none: float):
+    def __init__(self, letters: dict[str, float], weights: dict[str, float], none: float,
+                 words: dict[str, float]):
         self.letters, self.weights, self.none = letters, weights, none
-
+        # Costs of known words, by how often they occur.
+        self.words, self.longest = words, max(map(len, words), default=1)
         self.heads = {m[:STARTS[0]] for m in weights}
         self.seen: dict[bytes, float] = {}
 
+    def cost(self, word: str) -> float:
+        """Cost of a word in plain spelling; unknown ones are judged by their letters."""
+        if word in self.words:
+            return self.words[word]
+        return UNSEEN_COST + sum(self.letters.get(a + b, UNSEEN_COST)
+                                 for a, b in zip("^" + word, word + "$"))
+
+    def spelled(self, word: str) -> str:
+        return restore(word, self.letters) if DISGUISED.search(word) else word
+
+    def separated(self, run: str) -> list[str]:
+        """The likeliest words of a run of letters that had a blank between any two."""
+        best: list[tuple[float, int, str]] = [(0.0, 0, "")]
+        costs: dict[str, tuple[float, str]] = {}
+        for end in range(1, len(run) + 1):
+            options = []
+            for start in range(max(0, end - self.longest), end):
+                part = run[start:end]
+                if part not in costs:
+                    plain = self.spelled(part)
+                    costs[part] = self.cost(plain), plain
+                options.append((best[start][0] + costs[part][0], start, costs[part][1]))
+            best.append(min(options))
+        found, end = [], len(run)
+        while end:
+            _, end, word = best[end]
+            found.append(word)
+        return found[::-1]
+
     def of_word(self, word: str) -> float:
-        plain = word.strip(".,;:()\"").lower()
+        word = word.lower().lstrip(".,;:)\"")
+        if word.startswith("(") and self.weights:
+            # A bracket, or a letter that looks like one.
+            bare = word.rstrip(".,;:()\"!?")
+            inner = bare.lstrip("(")
+            letter = self.spelled("(" + inner)
+            word = letter if SWAP_COST + self.cost(letter) < self.cost(self.spelled(inner)) else inner
+        plain = word.rstrip(".,;:()\"")
         if plain.isalpha() and plain[:STARTS[0]] not in self.heads and not _TRIPLE(plain):
             return self.none
         return max((self.weights.get(m, self.none) for m in marks(word, self.letters)),
@@ -120,8 +148,9 @@ class Scorer:
             known[w] = self.of_word(w.decode())
         out = np.array([max(map(known.__getitem__, one), default=self.none) for one in words])
         for i, one in enumerate(words):
-            if _SPACED(texts[i]):
-                out[i] = max([out[i], *map(self.of_word, spaced_words(one))])
+            for run in _SPACED(texts[i]) if self.weights else ():
+                words_in = self.separated(b"".join(run.split()).decode().lower())
+                out[i] = max([out[i], *map(self.of_word, words_in)])
         return out
 
 
@@ -244,7 +273,13 @@ def fit_scorer(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_C
     weights = {r.mark: r.toxic / (r.toxic + thin * r.clean + 0.5) if r.toxic >= frequent
                else share(credited[i]) for i, r in enumerate(strong)
                if r.toxic >= frequent or i in credited}
-    return Scorer(letters, weights, none)
+    known = (counts.where(~F.col("mark").startswith(" ") & ~F.col("mark").endswith("*"))
+             .select("mark", (F.col("clean") + F.col("toxic")).alias("n"))
+             .orderBy(F.desc("n"), "mark").limit(MAX_MARKS).collect())
+    seen = {r.mark: r.n for r in known} | {r.mark: r.clean + r.toxic for r in strong
+                                           if r.mark in weights and not r.mark.endswith("*")}
+    total = sum(seen.values())
+    return Scorer(letters, weights, none, {w: -math.log(n / total) for w, n in seen.items()})
 
 
 def score_toxicity(docs: DataFrame, scorer: Scorer, doc_id: str = "doc_id",

@@ -247,6 +247,9 @@ def test_disguised_words_are_restored_and_held_out_labels_predicted(spark, docs)
         assert toxicity.restore(disguised, scorer.letters) == plain
         assert scorer.of_word(disguised) >= 0.5
     assert scorer.scores([b"an s t u p i d one", b""])[0] >= 0.5 > scorer.scores([b"x", b""]).max()
+    for text in ("you are a s t u p i d", "s t u p i d  i d i o t", "so $ t u p 1 d", "(stupid)"):
+        assert scorer.scores([text.encode()])[0] >= 0.5, text
+    assert scorer.scores([b"a b c d e f g h i j k l m n o p q r s t u v w x y z"])[0] < 0.5
     known = {r.doc_id: r.toxic for r in labels.collect()}
     got = toxicity.score_toxicity(table, scorer).where("crc32(cast(doc_id as string)) % 5 = 0")
     right = [(r.score >= 0.5) == (known[r.doc_id] == 1) for r in got.collect() if r.doc_id in known]
@@ -326,3 +329,14 @@ def test_words_of_a_copied_toxic_text_are_no_marks(spark):
     scorer = toxicity.fit_scorer(table.select("doc_id", "text"), table.select("doc_id", "toxic"))
     assert scorer.of_word("vilest") >= 0.5
     assert max(map(scorer.of_word, copied.split())) < 0.5
+
+
+def test_blanks_and_brackets_are_read_by_the_likeliest_words():
+    """Made-up words and costs; ``crud`` and ``bad`` stand for toxic words."""
+    words = {"crud": 6.0, "bad": 6.0, "badge": 6.0, "a": 2.0, "rude": 5.0}
+    letters = {a + b: 3.0 for w in words for a, b in zip("^" + w, w + "$")}
+    scorer = toxicity.Scorer(letters, {"crud": 0.9, "bad": 0.9}, 0.1, words)
+    assert scorer.separated("abadcrud") == ["a", "bad", "crud"]
+    texts = {"so b a d": 0.9, "a b a d c r u d": 0.9, "b a d g e": 0.1, "(rud": 0.9, "(rude)": 0.1,
+             "(bad)": 0.9, "é a": 0.1, "": 0.1}
+    assert dict(zip(texts, scorer.scores([t.encode() for t in texts]))) == texts
