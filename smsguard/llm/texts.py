@@ -17,7 +17,15 @@ from smsguard.session import new_run_dir
 # The characters that separate words and are stripped from line ends.
 ASCII_SPACE = " \t\n\x0b\x0c\r"
 # Text handled at once inside a task, in bytes; longer single texts go alone.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 1 << 20
+# What `plain_words` makes of each byte: A-Z in lower case, other ASCII signs blank.
+_PLAIN = bytes(c if c > 127 or chr(c).isdigit() or chr(c).islower() else
+               c + 32 if chr(c).isupper() else 32 for c in range(256))
+
+
+def plain_words(text: bytes) -> list[bytes]:
+    """Runs of ASCII digits, ASCII letters in lower case, and all other characters."""
+    return text.translate(_PLAIN).split()
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -25,6 +33,15 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """``rows``, of which Python workers get about one block of text at a time.
+
+    This is a setting of the session, since Spark reads it when a job runs.
+    """
+    rows.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BLOCK_BYTES))
+    return rows
+
+
 def text_blocks(batches: Iterator[pa.RecordBatch], column: str = "text",
                 limit: int = BLOCK_BYTES) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
     """Cut batches into runs of rows with about ``limit`` bytes of text.
