@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from smsguard.llm.codes import mixed, window_codes, word_codes
 from smsguard.llm.components import components
-from smsguard.llm.texts import text_blocks, written
+from smsguard.llm.texts import in_small_batches, text_blocks, written
 from smsguard.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -77,7 +77,7 @@ def shingle_sketches(docs: DataFrame, width: int) -> DataFrame:
                 pa.array([registers(s).tobytes() if len(s) else None for s in sets], pa.binary())],
                 names=["doc_id", "n_shingles", "set_code", "sketch"])
 
-    return docs.select("doc_id", "text").mapInArrow(
+    return in_small_batches(docs.select("doc_id", "text")).mapInArrow(
         sketch, "doc_id long, n_shingles long, set_code binary, sketch binary")
 
 

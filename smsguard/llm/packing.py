@@ -9,7 +9,6 @@ Only the last sequence can be short.
 
 from __future__ import annotations
 
-import base64
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from smsguard.llm.texts import text_blocks, tokenizer_file, written
+from smsguard.llm.texts import in_small_batches, text_blocks, tokenizer_file, written
 from smsguard.sources.tables import read_table
 
 SEQUENCE_LENGTH = 2048
@@ -27,13 +26,32 @@ END_ID = 1
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 
-def byte_bpe(path: str):
-    """The byte-level encoder of a rank file; special tokens are plain text."""
-    import tiktoken
-    with open(path, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("bytes", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
-                             special_tokens={})
+class ByteEncoder:
+    """Ids of texts as the ``tokenizers`` library gives them for a byte-level BPE file.
+
+    Most texts take a faster encoder with the same vocabulary. It gives up on
+    very long runs of blanks; such texts go to the library itself.
+    """
+
+    def __init__(self, path: str):
+        import tiktoken
+        from tokenizers import Tokenizer
+        self.library = Tokenizer.from_file(path)
+        # The file shows printable bytes as themselves and the others as letters from 256 on.
+        shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        hidden = [b for b in range(256) if b not in shown]
+        byte = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
+        special = {t.content: i for i, t in self.library.get_added_tokens_decoder().items()}
+        ranks = {bytes(map(byte.__getitem__, token)): i for token, i in self.library.get_vocab().items()
+                 if token not in special}
+        self.fast = tiktoken.Encoding("bytes", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
+                                      special_tokens=special)
+
+    def encode(self, text: str) -> np.ndarray:
+        try:
+            return self.fast.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            return np.array(self.library.encode(text, add_special_tokens=False).ids, "uint32")
 
 
 def token_stream(docs: DataFrame, vocabulary: str, doc_id: str = "doc_id",
@@ -45,11 +63,10 @@ def token_stream(docs: DataFrame, vocabulary: str, doc_id: str = "doc_id",
     texts count as empty; every row ends with the end id.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = byte_bpe(vocabulary)
+        encoder = ByteEncoder(vocabulary)
         part, at = TaskContext.get().partitionId(), 0
         for rows, texts in text_blocks(batches):
-            ids = [np.append(encoder.encode_to_numpy(t.decode(), disallowed_special=()), END_ID)
-                   .astype("<u2") for t in texts]
+            ids = [np.append(encoder.encode(t.decode()), END_ID).astype("<u2") for t in texts]
             sizes = np.array([len(x) for x in ids], "int64")
             starts = at + np.cumsum(sizes) - sizes
             at += int(sizes.sum())
@@ -58,8 +75,9 @@ def token_stream(docs: DataFrame, vocabulary: str, doc_id: str = "doc_id",
                 pa.array(sizes), pa.array([x.tobytes() for x in ids], pa.binary())],
                 names=["doc_id", "part", "at", "n_tokens", "ids"])
 
-    return (docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-            .mapInArrow(encode, "doc_id long, part int, at long, n_tokens long, ids binary"))
+    texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    return in_small_batches(texts).mapInArrow(
+        encode, "doc_id long, part int, at long, n_tokens long, ids binary")
 
 
 def cut_stream(tokens: DataFrame, length: int = SEQUENCE_LENGTH) -> DataFrame:
@@ -124,4 +142,4 @@ def with_checksum(pieces: DataFrame) -> DataFrame:
 def packed_pieces(spark: SparkSession, root: str) -> DataFrame:
     """Where each piece of every document lies in the packed sequences."""
     docs = read_table(spark, root, "documents", "doc_id", "text")
-    return with_checksum(pack_documents(docs, tokenizer_file("byte_bpe_50k.tiktoken")))
+    return with_checksum(pack_documents(docs, tokenizer_file("byte_bpe_50k.json")))

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smsguard.llm.texts import text_blocks
+from smsguard.llm.texts import in_small_batches, text_blocks
 from smsguard.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
@@ -179,7 +179,7 @@ def fit_spans(docs: DataFrame, text: str = "text") -> SpanModel:
                      if len(m[0]) <= SAMPLE_CHARS}
             yield pa.record_batch([pa.array(sorted(found), pa.string())], names=["region"])
 
-    drawn = (docs.select(F.col(text).alias("text")).mapInArrow(regions, "region string")
+    drawn = (in_small_batches(docs.select(F.col(text).alias("text"))).mapInArrow(regions, "region string")
              .groupBy("region").agg(F.count("*")).select("region")
              .orderBy(F.xxhash64("region"), "region").limit(SAMPLE).collect())
     model = SpanModel()

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smsguard.llm.texts import text_blocks, tokenizer_file
+from smsguard.llm.texts import in_small_batches, text_blocks, tokenizer_file
 from smsguard.sources.tables import read_table
 
 SPACE = "▁"
@@ -187,12 +187,14 @@ def piece_table(path: str) -> PieceTable:
     return PieceTable(path)
 
 
-def encode_pieces(docs: DataFrame, model: str, doc_id: str = "doc_id",
-                  text: str = "text") -> DataFrame:
+def encode_pieces(docs: DataFrame, model: str, doc_id: str = "doc_id", text: str = "text",
+                  decoded: bool = False) -> DataFrame:
     """``doc_id`` and the piece ids of every row's whole text, with an end id.
 
-    A null or empty text gives the end id alone. Rows are handled one by one,
-    so repeated rows, null ids and empty tables need no special care.
+    With ``decoded`` also the text that the ids stand for, as
+    :func:`decode_pieces` gives it. A null or empty text gives the end id
+    alone. Rows are handled one by one, so repeated rows, null ids and empty
+    tables need no special care.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = piece_table(model)
@@ -200,10 +202,12 @@ def encode_pieces(docs: DataFrame, model: str, doc_id: str = "doc_id",
             ids, sizes = table.encode_texts([t.decode() for t in texts])
             lists = pa.ListArray.from_arrays(np.r_[0, np.cumsum(sizes)].astype("int32"),
                                              pa.array(ids.astype("int32", copy=False)))
-            yield pa.record_batch([rows.column(0), lists], names=["doc_id", "ids"])
+            back = [pa.array(table.decode_ids(ids, sizes), pa.string())] if decoded else []
+            yield pa.record_batch([rows.column(0), lists, *back], names=["doc_id", "ids", "decoded"][:2 + decoded])
 
-    return (docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-            .mapInArrow(encode, "doc_id long, ids array<int>"))
+    texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    return in_small_batches(texts).mapInArrow(
+        encode, "doc_id long, ids array<int>" + ", decoded string" * decoded)
 
 
 def decode_pieces(encoded: DataFrame, model: str) -> DataFrame:
@@ -225,7 +229,7 @@ def piece_digests(spark: SparkSession, root: str) -> DataFrame:
     """Number of pieces of every document, with digests of its ids and decoded text."""
     model = tokenizer_file("piece_bpe_32k.model")
     docs = read_table(spark, root, "documents", "doc_id", "text")
-    both = decode_pieces(encode_pieces(docs, model), model)
+    both = encode_pieces(docs, model, decoded=True)
     ids = F.array_join(F.col("ids").cast("array<string>"), " ")
     return both.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                        F.sha2(ids, 256).alias("ids_sha256"),

@@ -19,12 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smsguard.llm.codes import window_codes, word_codes
-from smsguard.llm.texts import text_blocks
+from smsguard.llm.texts import in_small_batches, text_blocks
 from smsguard.sources.tables import read_table
 
 WIDTH = 13
 # Bytes of text whose prefixes one group holds.
-GROUP_BYTES = 16 << 20
+GROUP_BYTES = 4 << 20
 
 
 def planes(values: np.ndarray) -> bytes:
@@ -70,7 +70,7 @@ def repeated_prefixes(docs: DataFrame, width: int = WIDTH, doc_id: str = "doc_id
     groups = int(held // GROUP_BYTES) + 1
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, texts in text_blocks(batches, limit=12 << 20):
+        for block, texts in text_blocks(batches):
             ids = block.column(0).to_numpy()
             codes, owner = prefixes(texts, width)
             owners = ids[owner]
@@ -108,7 +108,7 @@ def repeated_prefixes(docs: DataFrame, width: int = WIDTH, doc_id: str = "doc_id
         found = by_document(owners[late], codes[late], 0)
         return pa.concat_tables([known, pa.Table.from_batches([found])]).select(["doc_id", "codes"])
 
-    return (rows.mapInArrow(send, "group int, doc_id long, codes binary")
+    return (in_small_batches(rows).mapInArrow(send, "group int, doc_id long, codes binary")
             .groupBy("group").applyInArrow(meet, "doc_id long, codes binary"))
 
 

@@ -17,11 +17,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smsguard.llm.codes import FACTOR, mixed, window_codes, word_codes
-from smsguard.llm.texts import text_blocks, written
+from smsguard.llm.texts import in_small_batches, text_blocks, written
 from smsguard.sources.tables import read_table
 
 # What a character can stand for besides itself.
@@ -154,17 +154,20 @@ class Scorer:
         return out
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
+def training_labels(labels: DataFrame) -> DataFrame:
+    """One label for each labelled document that is not held out."""
+    return (labels.select(F.col("doc_id").cast("long").alias("doc_id"), "toxic")
+            .where("doc_id is not null and toxic in (0, 1)")
+            .where(F.crc32(F.col("doc_id").cast("string")) % 5 != 0)
+            .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
+
+
+def labelled_sample(docs: DataFrame, known: DataFrame, per_class: int) -> DataFrame:
     """Texts of at most ``per_class`` documents of each label, drawn by id hash."""
-    order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
-    known = (labels.select(F.col("doc_id").cast("long").alias("doc_id"), "toxic")
-             .where("doc_id is not null and toxic in (0, 1)")
-             .groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-             .where(F.crc32(F.col("doc_id").cast("string")) % 5 != 0)
-             .withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_class))
+    draw = lambda toxic: (known.where(F.col("toxic") == toxic)
+                          .orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class))
     # At most two rows per unit of per_class.
-    return docs.join(F.broadcast(known.select("doc_id", "toxic")), "doc_id").select(
-        "toxic", "text", "doc_id")
+    return docs.join(F.broadcast(draw(0).union(draw(1))), "doc_id").select("toxic", "text", "doc_id")
 
 
 def without_copies(sample: DataFrame) -> DataFrame:
@@ -213,11 +216,12 @@ def fit_scorer(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_C
     words that merely stand beside toxic ones gain none.
     Without labels every text gets a low score.
     """
-    drawn = written(labelled_sample(docs, labels, per_class), "toxicity-sample")
+    labels = written(training_labels(labels), "training-labels")
+    drawn = written(in_small_batches(labelled_sample(docs, labels, per_class)), "toxicity-sample")
     sample = written(without_copies(drawn), "toxicity-sample")
     # Clean documents are drawn more thinly; each stands for so many.
     sizes = {(name, r.toxic): r["count"] for name, table in (("all", labels), ("drawn", sample))
-             for r in table.where("toxic in (0, 1)").groupBy("toxic").count().collect()}
+             for r in table.groupBy("toxic").count().collect()}
     part = lambda toxic: sizes.get(("drawn", toxic), 1) / sizes.get(("all", toxic), 1)
     thin = max(1.0, part(1) / part(0))
 

@@ -77,8 +77,7 @@ def test_pieces_of_random_strings_equal_the_library():
 def test_packed_ids_are_gapless_and_equal_the_tokenizer(docs, empty):
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
-    path = tokenizer_file("byte_bpe_50k.tiktoken")
+    path = tokenizer_file("byte_bpe_50k.json")
     pieces = packing.pack_documents(docs, path, length=64).collect()
     spots = sorted((p.sequence_id * 64 + p.offset, p) for p in pieces)
     at = 0
@@ -93,6 +92,15 @@ def test_packed_ids_are_gapless_and_equal_the_tokenizer(docs, empty):
     assert packing.pack_documents(empty, path).count() == 0
 
 
+def test_special_tokens_and_long_blanks_equal_the_tokenizer():
+    from tokenizers import Tokenizer
+    path = tokenizer_file("byte_bpe_50k.json")
+    tokenizer, encoder = Tokenizer.from_file(path), packing.ByteEncoder(path)
+    for text in ("a<|endoftext|> b", "<|endoftext|>", "<|endoftext", "x" + " " * 2_000_000 + "y",
+                 "\n" * 2_000_000, "z" + " \n\t" * 400_000, "é\u3000\u00a0 '\x00\x7f it's 12½"):
+        assert encoder.encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_line_removal_equals_its_statement(spark, sf0001, odd, monkeypatch):
     monkeypatch.setattr(conftest, "TABLES", ["documents"])
     for root in (sf0001, odd):
@@ -317,6 +325,16 @@ def test_digests_of_the_document_jobs(spark, sf0001):
         assert 0 <= row.offset < packing.SEQUENCE_LENGTH and row.ids_crc32 >= 0
 
 
+def test_held_out_labels_change_no_score(spark):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    docs, labels = (spark.read.parquet(f"{root}/{t}.parquet") for t in ("documents", "labels"))
+    kept = F.crc32(F.col("doc_id").cast("string")) % 5 != 0
+    flipped = labels.withColumn("toxic", F.when(kept, F.col("toxic")).otherwise(1 - F.col("toxic")))
+    scores = [sorted(map(tuple, toxicity.score_toxicity(docs, toxicity.fit_scorer(docs, known)).collect()))
+              for known in (labels, flipped, labels.where(kept))]
+    assert scores[0] == scores[1] == scores[2]
+
+
 def test_words_of_a_copied_toxic_text_are_no_marks(spark):
     """Made-up texts: one toxic text is copied forty times."""
     rng = np.random.default_rng(4)
