@@ -46,7 +46,7 @@ def mask_people(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token ids of all documents in sequences of fixed length."""
-    return pack_documents(docs, tokenizer_file("byte_bpe_50k.tiktoken"))
+    return pack_documents(docs, tokenizer_file("byte_bpe_50k.json"))
 
 
 STAGES = [
