@@ -18,14 +18,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smsguard.llm.texts import text_blocks, written
+from smsguard.llm.texts import in_small_batches, text_blocks, written
 from smsguard.sources.tables import read_table
 
 STATES = 8  # the first one is the end of a document
 FREQUENT_WORDS, SHARED_SYMBOLS, ENDING = 48_000, 512, 3
 SYMBOLS = 1 + FREQUENT_WORDS + SHARED_SYMBOLS  # the first one is the end
-FIRST_ROUNDS, FIRST_TOKENS = 25, 400_000
-ROUNDS = 2
+# The start of training: rounds on a sample, its documents and its tokens of each.
+FIRST_ROUNDS, FIRST_DOCUMENTS, FIRST_TOKENS = 25, 2000, 200
+# Training on all rows ends when a round gains less than this, in log10 per token.
+LEAST_GAIN, MOST_ROUNDS = 0.003, 5
+# So many of a word's occurrences are spread over all states alike.
+SPREAD = 0.5
 SPAN = 128  # tokens that training looks at together
 SMOOTHING = 0.1
 
@@ -48,7 +52,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
             yield pa.record_batch([pa.array(list(found), pa.binary()).cast(pa.string()),
                                    pa.array(list(found.values()), pa.int64())], names=["word", "n"])
 
-    return (docs.where(~held_out(F.col("doc_id"))).select("text")
+    return (in_small_batches(docs.where(~held_out(F.col("doc_id"))).select("text"))
             .mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")))
 
 
@@ -84,24 +88,33 @@ def symbol_sequences(docs: DataFrame, frequent: dict[bytes, tuple[int, int]]) ->
 
 
 class Model:
-    """Transition and emission probabilities; state 0 emits the end alone."""
+    """Transition and emission probabilities; state 0 emits the end alone.
 
-    def __init__(self, moves: np.ndarray, emissions: np.ndarray):
+    ``unseen`` has the mass of each symbol, in counts, for words that training
+    did not see.
+    """
+
+    def __init__(self, moves: np.ndarray, emissions: np.ndarray, unseen: np.ndarray):
         self.moves = (moves + 1e-3) / (moves + 1e-3).sum(1, keepdims=True)
+        self.unseen = unseen
         emissions = emissions.copy()
         emissions[1:, 0] = emissions[0, 1:] = 0
-        emissions[1:, 1:] += 1e-3 * emissions[1:, 1:].sum(0) / max(emissions[1:, 1:].sum(), 1) + 1e-9
+        inner = emissions[1:, 1:]
+        part = (inner.sum(1, keepdims=True) + 1e-9) / (inner.sum() + 1e-9 * len(inner))
+        seen = inner.sum(0)
+        emissions[1:, 1:] = (seen * (inner + SPREAD * part) / (seen + SPREAD)
+                             + part * (unseen[1:] + 1e-9))
         emissions[0, 0] = 1
         self.emissions = np.ascontiguousarray((emissions / emissions.sum(1, keepdims=True)).T)
 
-    def expected(self, stream: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Expected moves and emissions over a stream of closed documents.
+    def expected(self, stream: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+        """Expected moves and emissions over a stream of closed documents, and its log10 likelihood.
 
         The stream is cut into spans of equal length that are handled side by
         side; the last one is filled up with ends.
         """
         spans = np.pad(stream, (0, -len(stream) % SPAN)).reshape(-1, SPAN).T
-        moves, emissions = np.zeros((STATES, STATES)), np.zeros((STATES, SYMBOLS))
+        moves, emissions, likelihood = np.zeros((STATES, STATES)), np.zeros((STATES, SYMBOLS)), 0.0
         table, step = self.emissions.astype("float32"), self.moves.astype("float32")
         for start in range(0, spans.shape[1], 2048):
             part = spans[:, start:start + 2048]
@@ -109,7 +122,9 @@ class Model:
             now = np.full((part.shape[1], STATES), 1 / STATES, "float32")
             for t in range(SPAN):
                 now = (now @ step if t else now) * table[part[t]]
-                now /= now.sum(1, keepdims=True) + 1e-30
+                scale = now.sum(1, keepdims=True) + 1e-30
+                likelihood += float(np.log10(scale).sum())
+                now /= scale
                 ahead[t] = now
             back = np.ones_like(now)
             for t in range(SPAN - 1, -1, -1):
@@ -124,7 +139,7 @@ class Model:
             flat = part.reshape(-1)
             for s in range(STATES):
                 emissions[s] += np.bincount(flat, ahead[:, :, s].reshape(-1), SYMBOLS)
-        return moves, emissions
+        return moves, emissions, likelihood
 
     def log10_likelihoods(self, sequences: list[np.ndarray]) -> np.ndarray:
         """Exact log10 probability of each closed sequence of symbols."""
@@ -145,38 +160,39 @@ class Model:
         return out
 
 
-def first_model(sample: np.ndarray) -> Model:
-    """A start for training, found on a bounded stretch of text."""
+def first_model(sample: np.ndarray, unseen: np.ndarray) -> Model:
+    """A start for training, found on a bounded sample of text."""
     rng = np.random.default_rng(5)
     counts = np.bincount(sample, minlength=SYMBOLS) + 0.01
-    model = Model(rng.random((STATES, STATES)) + 1, counts * (0.5 + rng.random((STATES, SYMBOLS))))
+    model = Model(rng.random((STATES, STATES)) + 1, counts * (0.5 + rng.random((STATES, SYMBOLS))), unseen)
     for _ in range(FIRST_ROUNDS):
-        model = Model(*model.expected(sample))
+        model = Model(*model.expected(sample)[:2], unseen)
     return model
 
 
-def trained_model(sequences: DataFrame) -> Model:
-    """Train on the ``symbols`` of all given rows."""
-    sample, size = [], 0
-    for row in sequences.select("symbols").limit(FIRST_TOKENS // 100).toLocalIterator():
-        sample.append(np.frombuffer(row.symbols, "<u2"))
-        size += len(sample[-1])
-        if size >= FIRST_TOKENS:
-            break
-    if not size:
-        return first_model(np.zeros(1, "int64"))
-    model = first_model(np.concatenate(sample)[:FIRST_TOKENS].astype("int64"))
+def trained_model(sequences: DataFrame, n_tokens: int, unseen: np.ndarray) -> Model:
+    """Train on the ``symbols`` of all given rows, which hold ``n_tokens`` tokens.
+
+    The start comes from a stretch of each of the documents with the smallest
+    id hashes, so the order of the rows does not matter.
+    """
+    spot = F.expr(f"pmod(hash(doc_id), greatest(1, length(symbols) div 2 - {FIRST_TOKENS})) * 2 + 1")
+    drawn = (sequences.select(F.xxhash64("doc_id").alias("h"), F.substring(
+        "symbols", spot, F.lit(2 * FIRST_TOKENS)).alias("part")).orderBy("h", "part").limit(FIRST_DOCUMENTS))
+    sample = np.frombuffer(b"".join(r.part for r in drawn.collect()), "<u2").astype("int64")
+    model = first_model(sample if len(sample) else np.zeros(1, "int64"), unseen)
     columns = [f"s{i}" for i in range(STATES)]
+    last = -np.inf
 
-    for _ in range(ROUNDS):
+    for _ in range(MOST_ROUNDS if n_tokens else 0):
         def expect(batches: Iterator[pa.RecordBatch], model: Model = model) -> Iterator[pa.RecordBatch]:
-            moves, emissions = np.zeros((STATES, STATES)), np.zeros((STATES, SYMBOLS))
+            moves, emissions, likelihood = np.zeros((STATES, STATES)), np.zeros((STATES, SYMBOLS)), 0.0
             for rows in batches:
                 for start in range(0, rows.num_rows, 2000):
                     part = rows.column(0).slice(start, 2000).to_pylist()
                     more = model.expected(np.frombuffer(b"".join(part), "<u2").astype("int64"))
-                    moves, emissions = moves + more[0], emissions + more[1]
-            sums = np.concatenate([moves.T, emissions.T])
+                    moves, emissions, likelihood = moves + more[0], emissions + more[1], likelihood + more[2]
+            sums = np.concatenate([moves.T, emissions.T, np.full((1, STATES), likelihood)])
             yield pa.record_batch([pa.array(np.arange(len(sums)))] + [pa.array(c) for c in sums.T.copy()],
                                   names=["at", *columns])
 
@@ -185,7 +201,11 @@ def trained_model(sequences: DataFrame) -> Model:
                 .mapInArrow(expect, "at long, " + ", ".join(f"{c} double" for c in columns))
                 .groupBy("at").agg(*[F.sum(c).alias(c) for c in columns]).orderBy("at").toPandas())
         sums = sums[columns].to_numpy().T
-        model = Model(sums[:, :STATES], sums[:, STATES:])
+        model = Model(sums[:, :STATES], sums[:, STATES:-1], unseen)
+        likelihood = sums[0, -1] / n_tokens
+        if likelihood - last < LEAST_GAIN:
+            break
+        last = likelihood
     return model
 
 
@@ -205,7 +225,6 @@ def score_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     sizes = counts.agg(F.sum("n"), F.count("*")).first()
     tokens, kinds = (sizes[0] or 0) + ends, sizes[1] + (ends > 0)
     rows = written(symbol_sequences(docs, frequent), "symbol-sequences")
-    model = trained_model(rows.where(~held_out(F.col("doc_id"))))
 
     # Inside a shared symbol a word has its share of the symbol's count.
     shared = [[0, 0] for _ in range(SHARED_SYMBOLS)]
@@ -224,11 +243,15 @@ def score_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     for r in (counts.mapInArrow(sum_up, "at long, n long, kinds long").groupBy("at")
               .agg(F.sum("n").alias("n"), F.sum("kinds").alias("kinds")).collect()):
         shared[r["at"]] = [r.n, r.kinds]
-    within = np.zeros(SYMBOLS)
+    # Its mass for unseen words is what smoothing gives them there.
+    unseen, within = np.zeros((2, SYMBOLS))
+    unseen[1 + FREQUENT_WORDS:] = [SMOOTHING * (k + 1) for _, k in shared]
     within[1 + FREQUENT_WORDS:] = [np.log10(n + SMOOTHING * (k + 1)) for n, k in shared]
     # A frequent word is the only one of its symbol.
     within[[i for i, _ in frequent.values()]] = [np.log10(n + SMOOTHING) for _, n in frequent.values()]
 
+    model = trained_model(rows.where(~held_out(F.col("doc_id"))), tokens, unseen)
+
     def likelihood(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lists = [np.frombuffer(x, "<u2").astype("int64") for x in batch.column(2).to_pylist()]

@@ -9,6 +9,7 @@ import hashlib
 import os
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -277,10 +278,34 @@ def test_language_model_scores(spark, docs, empty, sf0001):
     assert hidden_markov.score_documents(empty).count() == 0
 
 
+def test_base_scores_equal_plain_counts(docs, monkeypatch):
+    monkeypatch.setattr(hidden_markov, "FREQUENT_WORDS", 20)
+    monkeypatch.setattr(hidden_markov, "SYMBOLS", 21 + hidden_markov.SHARED_SYMBOLS)
+    rows = [(r.doc_id, r.text) for r in docs.collect()]
+    tokens = lambda t: [re.sub("[A-Z]", lambda m: m[0].lower(), w) for w in
+                        re.findall(r"[^\x20\x09-\x0D]+", t or "")] + [None]
+    held = lambda i: i is not None and zlib.crc32(str(i).encode()) % 10 == 0
+    counts = Counter(w for i, t in rows if not held(i) for w in tokens(t))
+    total, kinds = sum(counts.values()), len(counts)
+    want = sorted((-1 if i is None else i, len(tokens(t)), sum(w in counts for w in tokens(t)), total, round(sum(
+        np.log10((counts[w] + 0.1) / (total + 0.1 * (kinds + 1))) for w in tokens(t)), 6)) for i, t in rows)
+    got = hidden_markov.score_documents(docs).collect()
+    assert sorted((-1 if r.doc_id is None else r.doc_id, r.n_tokens, r.n_known, r.train_tokens,
+                   round(r.base_score, 6)) for r in got) == want
+
+
+def test_row_order_does_not_change_likelihoods(spark, sf0001):
+    table = spark.read.parquet(f"{sf0001}/documents.parquet")
+    scores = [{r.doc_id: r.score for r in hidden_markov.score_documents(rows).collect()}
+              for rows in (table, table.orderBy(F.desc("text")).repartition(3))]
+    assert scores[0] == pytest.approx(scores[1], rel=1e-3)
+
+
 def test_likelihood_equals_a_sum_over_all_walks():
     from itertools import product
     rng = np.random.default_rng(2)
-    model = hidden_markov.Model(rng.random((8, 8)), rng.random((8, hidden_markov.SYMBOLS)))
+    model = hidden_markov.Model(rng.random((8, 8)), rng.random((8, hidden_markov.SYMBOLS)),
+                                np.zeros(hidden_markov.SYMBOLS))
     walk = np.array([3, 700, 0])
     total = sum(model.moves[0, a] * model.emissions[3, a] * model.moves[a, b]
                 * model.emissions[700, b] * model.moves[b, 0] for a, b in product(range(8), repeat=2))
