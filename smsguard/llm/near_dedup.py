@@ -3,11 +3,12 @@
 Each document's set of word shingles is reduced to registers: for every bucket
 the smallest hash, stored as its number of leading zeros and the mantissa bits
 after them. Every bucket sees every shingle under a hash of its own, so short
-documents leave no bucket empty. Documents that share a band of registers meet
-at leaders of their band until no two of different groups are left that have
-not met; the share of equal registers,
-corrected for chance collisions, discards hopeless pairs; the rest are
-confirmed on the full sets. Documents with equal sets count as one throughout.
+documents leave no bucket empty. The documents of a band of equal registers
+first meet the one with the most company, which joins most copies. Bands that
+then still hold several groups are compared in blocks of bounded size, without
+a row for each pair: the share of equal registers, corrected for chance
+collisions, leaves out hopeless documents, and full sets decide about the rest.
+Documents with equal sets count as one throughout.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smsguard.llm.codes import mixed, window_codes, word_codes
@@ -30,6 +31,8 @@ BUCKETS, BAND, MANTISSA = 128, 4, 10
 # Registers agree in 0.8 of the buckets on average (deviation 0.035) at the
 # similarity to find; pairs estimated seven deviations lower are hopeless.
 LEAST_ESTIMATE = 0.55
+# Documents, and bytes of their sets, that a block of a band holds on average.
+BLOCK_DOCUMENTS, BLOCK_SET_BYTES = 1024, 1 << 20
 FILTER_BITS = 1 << 26
 _SEEDS = np.random.default_rng(7).integers(0, 2**32, (2, BUCKETS), dtype="uint32")
 
@@ -108,14 +111,14 @@ def membership(ids: DataFrame) -> np.ndarray:
     return found.reshape(-1)
 
 
-def confirmed_links(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Pairs whose full shingle sets are at least ``percent`` similar.
+def full_sets(ids: DataFrame, docs: DataFrame, width: int) -> DataFrame:
+    """``doc_id`` and ``shingles`` of at least the documents in ``ids``.
 
     Sets are made where the documents are read, so texts are not shuffled. A
-    bitmap of fixed size tells which documents are needed; those it lets
-    through by chance find no partner.
+    bitmap of fixed size tells which documents are needed; it lets a few
+    others through by chance.
     """
-    needed = membership(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")))
+    needed = membership(ids)
 
     def collect_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted = (rows.filter(pa.array((needed[at >> 3] >> (at & 7).astype("uint8") & 1) == 1))
@@ -126,6 +129,14 @@ def confirmed_links(pairs: DataFrame, docs: DataFrame, width: int, percent: int)
             yield pa.record_batch([block.column(0), pa.array(sets, pa.binary())],
                                   names=["doc_id", "shingles"])
 
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    sets = written(docs.where("doc_id is not null").select("doc_id", "text", place.alias("place"))
+                   .mapInArrow(collect_sets, "doc_id long, shingles binary"), "shingle-sets")
+    return sets.groupBy("doc_id").agg(F.min("shingles").alias("shingles"))
+
+
+def confirmed_links(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Pairs whose full shingle sets are at least ``percent`` similar."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             links = []
@@ -135,10 +146,7 @@ def confirmed_links(pairs: DataFrame, docs: DataFrame, width: int, percent: int)
                 links.append(100 * common >= percent * (len(a) + len(b) - common))
             yield rows.select([0, 1]).filter(pa.array(links, pa.bool_()))
 
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
-    sets = written(docs.where("doc_id is not null").select("doc_id", "text", place.alias("place"))
-                   .mapInArrow(collect_sets, "doc_id long, shingles binary"), "shingle-sets")
-    sets = sets.groupBy("doc_id").agg(F.min("shingles").alias("shingles"))
+    sets = full_sets(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")), docs, width)
     side = lambda name: sets.select(F.col("doc_id").alias(name),
                                     F.col("shingles").alias(f"{name}_set"))
     return (pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "a_set", "b_set")
@@ -146,17 +154,115 @@ def confirmed_links(pairs: DataFrame, docs: DataFrame, width: int, percent: int)
 
 
 def shared_bands(single: DataFrame) -> DataFrame:
-    """``key``, ``doc_id``, ``n_shingles`` and ``size`` of bands with several documents.
-
-    ``turn`` spreads the documents of a band over 0 to ``size`` at random.
-    """
+    """``key``, ``doc_id``, ``n_shingles`` and ``size`` of bands with several documents."""
     band = F.explode(F.sequence(F.lit(0), F.lit(BUCKETS // BAND - 1))).alias("band")
     bands = (single.select("doc_id", "n_shingles", "sketch", band)
              .select("doc_id", "n_shingles", F.xxhash64("band", F.expr(
                  f"substring(sketch, band * {2 * BAND} + 1, {2 * BAND})")).alias("key")))
     sizes = bands.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
-    turn = F.pmod(F.xxhash64("key", "doc_id"), F.lit(1 << 30)) / float(1 << 30) * F.col("size")
-    return bands.join(sizes, "key").withColumn("turn", turn)
+    return bands.join(sizes, "key")
+
+
+def in_blocks(bands: DataFrame, blocks: Column, *columns: str) -> DataFrame:
+    """Rows of ``key`` and ``members`` in which any two documents of a band meet.
+
+    A band is cut into ``blocks`` parts at random; each two parts make a row,
+    so its length does not grow with the band.
+    """
+    own = F.pmod(F.xxhash64("doc_id", "key"), F.col("blocks"))
+    met = (bands.withColumn("blocks", blocks).withColumn("own", own)
+           .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))))
+    return (met.groupBy("key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+            .agg(F.collect_list(F.struct("doc_id", "component", *columns)).alias("members"))
+            .where(F.size("members") > 1).select("key", "members"))
+
+
+def members_of(rows: pa.RecordBatch) -> Iterator[tuple[int, list[pa.Array]]]:
+    """Key and columns of the members of each row that :func:`in_blocks` made."""
+    for key, lists in zip(rows.column(0).to_pylist(), rows.column(1)):
+        yield key, lists.values.flatten()
+
+
+def hopeful_documents(bands: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Rows of ``bands`` whose registers allow a link with another group of the band."""
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, ids = [], []
+            for key, (doc, group, size, sketch) in (m for rows in batch_rows(batch) for m in members_of(rows)):
+                group, size = group.to_numpy(), size.to_numpy()
+                registers = np.frombuffer(b"".join(sketch.to_pylist()), "<u2").reshape(-1, BUCKETS).T.copy()
+                equal = np.zeros((len(group), len(group)), "uint8")
+                for one in registers:
+                    equal += one[:, None] == one
+                fits = estimated_similarity(np.arange(BUCKETS + 1) / BUCKETS) >= LEAST_ESTIMATE
+                likely = fits[equal] & (group[:, None] != group)
+                # Sets of too different sizes cannot be similar enough.
+                likely &= 100 * np.minimum(size[:, None], size) >= percent * np.maximum(size[:, None], size)
+                found = doc.to_numpy()[likely.any(1)]
+                keys.append(np.full(len(found), key, "int64"))
+                ids.append(found)
+            if ids:
+                yield pa.record_batch([pa.array(np.concatenate(keys)), pa.array(np.concatenate(ids))],
+                                      names=["key", "doc_id"])
+
+    rows = bands.join(sketches.select("doc_id", "sketch"), "doc_id")
+    blocks = F.expr(f"size div {BLOCK_DOCUMENTS} + 1")
+    found = in_blocks(rows, blocks, "n_shingles", "sketch").mapInArrow(judge, "key long, doc_id long").distinct()
+    return bands.drop("size").join(found, ["key", "doc_id"])
+
+
+def batch_rows(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch one by one, so that only one is unpacked at a time."""
+    return (batch.slice(i, 1) for i in range(batch.num_rows))
+
+
+def common_shingles(sets: list[np.ndarray]) -> np.ndarray:
+    """Sizes of the intersections of all pairs of sets."""
+    owner = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    _, code, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    # Only shingles of several sets matter; each is a column.
+    column = np.where(times > 1, np.cumsum(times > 1) - 1, -1)[code]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    total = np.zeros((len(sets), len(sets)), "float32")
+    for start in range(0, int((times > 1).sum()), 2048):
+        a, b = np.searchsorted(column, [start, start + 2048])
+        part = np.zeros((len(sets), 2048), "float32")
+        part[owner[a:b], column[a:b] - start] = 1
+        total += part @ part.T
+    return total
+
+
+def joining_links(docs: np.ndarray, groups: np.ndarray, linked: np.ndarray) -> list[tuple[int, int]]:
+    """As few of the links as join what all of them join."""
+    groups, found = groups.copy(), []
+    for i in np.flatnonzero((linked & (groups[:, None] != groups)).any(1)).tolist():
+        others = np.flatnonzero(linked[i] & (groups != groups[i]))
+        while len(others):
+            found.append((int(docs[i]), int(docs[others[0]])))
+            groups[groups == groups[others[0]]] = groups[i]
+            others = others[groups[others] != groups[i]]
+    return found
+
+
+def links_between_groups(bands: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` that join the groups of each band, found on full sets."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            links: list[tuple[int, int]] = []
+            for _, (doc, group, shingles) in (m for rows in batch_rows(batch) for m in members_of(rows)):
+                sets = [np.frombuffer(x, "uint64") for x in shingles.to_pylist()]
+                sizes = np.array([len(x) for x in sets])
+                common = common_shingles(sets)
+                linked = 100 * common >= percent * (sizes[:, None] + sizes - common)
+                links += joining_links(doc.to_numpy(), group.to_numpy(), linked)
+            yield pa.record_batch([pa.array([a for a, _ in links], pa.int64()),
+                                   pa.array([b for _, b in links], pa.int64())], names=["a", "b"])
+
+    sizes = bands.groupBy("key").agg(F.count("*").alias("size"), F.sum("n_shingles").alias("total"))
+    blocks = F.expr(f"greatest(size div {BLOCK_DOCUMENTS}, 8 * total div {BLOCK_SET_BYTES}) + 1")
+    rows = bands.join(sizes, "key").join(full_sets(bands.select("doc_id"), docs, width), "doc_id")
+    return in_blocks(rows, blocks, "shingles").mapInArrow(compare, "a long, b long")
 
 
 def linked_groups(docs: DataFrame, single: DataFrame, width: int, percent: int) -> DataFrame:
@@ -164,9 +270,7 @@ def linked_groups(docs: DataFrame, single: DataFrame, width: int, percent: int)
 
     First every band meets its document with the most company in all bands,
     which is the original where many copies were edited separately. Bands that
-    then still hold several components take further leaders, eight times as
-    many in every round, until each two of their documents have met or belong
-    to one component.
+    then still hold several groups are compared in full.
     """
     bands = written(shared_bands(single), "shared-bands")
     company = bands.groupBy("doc_id").agg(F.sum("size").alias("company"))
@@ -174,40 +278,20 @@ def linked_groups(docs: DataFrame, single: DataFrame, width: int, percent: int)
         F.max_by(F.struct("doc_id", "n_shingles"), F.struct("company", -F.col("doc_id"))).alias("first"))
     leaders = leaders.select("key", F.col("first.doc_id").alias("leader"),
                              F.col("first.n_shingles").alias("leader_shingles"))
-    pairs = bands.join(leaders, "key").where("doc_id <> leader")
-    links = tested = groups = None
-    low, high = 0, 8
-    while True:
-        # Sets of too different sizes cannot be similar enough.
-        pairs = (pairs.where(100 * F.least("n_shingles", "leader_shingles")
-                             >= percent * F.greatest("n_shingles", "leader_shingles"))
-                 .select(F.greatest("doc_id", "leader").alias("a"),
-                         F.least("doc_id", "leader").alias("b")).distinct())
-        if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        pairs = written(likely_pairs(pairs, single), "pairs")
-        if groups is None or not pairs.isEmpty():
-            more = written(confirmed_links(pairs, docs, width, percent), "confirmed-links")
-            links = more if links is None else links.union(more)
-            tested = pairs if tested is None else tested.union(pairs)
-            groups = components(links)
-
-        # In smaller bands every document has led.
-        placed = (bands.where(F.col("size") > low).drop("component")
-                  .join(groups, F.col("doc_id") == F.col("node"), "left")
-                  .withColumn("component", F.coalesce("component", "doc_id")).drop("node"))
-        several = (placed.groupBy("key").agg(F.min("component").alias("low"),
-                                             F.max("component").alias("high"))
-                   .where("low < high").select("key"))
-        bands = written(placed.join(several, "key"), "open-bands")
-        if bands.isEmpty():
-            return groups
-        leaders = bands.where((F.col("turn") >= low) & (F.col("turn") < high)).select(
-            "key", F.col("doc_id").alias("leader"), F.col("n_shingles").alias("leader_shingles"),
-            F.col("component").alias("leader_component"), F.col("turn").alias("leader_turn"))
-        pairs = bands.join(leaders, "key").where(
-            "component <> leader_component and turn >= leader_turn")
-        low, high = high, 8 * high
+    pairs = (bands.join(leaders, "key").where("doc_id <> leader")
+             .where(100 * F.least("n_shingles", "leader_shingles")
+                    >= percent * F.greatest("n_shingles", "leader_shingles"))
+             .select(F.greatest("doc_id", "leader").alias("a"), F.least("doc_id", "leader").alias("b")).distinct())
+    pairs = written(likely_pairs(pairs, single), "pairs")
+    links = written(confirmed_links(pairs, docs, width, percent), "confirmed-links")
+    placed = (bands.join(components(links), F.col("doc_id") == F.col("node"), "left")
+              .withColumn("component", F.coalesce("component", "doc_id")).drop("node"))
+    several = (placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+               .where("low < high").select("key"))
+    left = written(placed.join(several, "key"), "open-bands")
+    hopeful = written(hopeful_documents(left, single, percent), "hopeful-documents")
+    more = written(links_between_groups(hopeful, docs, width, percent), "confirmed-links")
+    return components(links.union(more))
 
 
 def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS,
