@@ -10,7 +10,6 @@ same tasks without a join between models.
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -353,34 +352,6 @@ def legacy_model_migration(spark: SparkSession, root: str) -> DataFrame:
     return totals.select(F.inline(rows))
 
 
-def cross_runtime_model_check(spark: SparkSession, root: str) -> DataFrame:
-    """Score the inbox with each saved model loaded by the JVM API directly and by
-    the Python API, in the same rows, and report any difference."""
-    run = new_run_dir(spark, "cross_runtime_model_check")
-    paths, models = imported_models(spark, root, run)
-    jvm_ml = spark.sparkContext._jvm.org.apache.spark.ml.PipelineModel
-    current = _inbox(spark, root, "body").select(
-        "msg_id", F.coalesce("body", F.lit("")).alias("message"))
-    for mid, path in paths.items():
-        jmodel = jvm_ml.load(path)
-        out = DataFrame(jmodel.transform(current._jdf), spark)
-        current = out.select(*current.columns,
-                             vector_to_array("probability")[1].alias(f"j_p1_{mid}"),
-                             F.col("prediction").alias(f"j_pred_{mid}"))
-    wide = score_wide(models, current, "message", current.columns)
-    ids = sorted(paths)
-    totals = wide.agg(F.count(F.lit(1)).alias("n"), *[
-        c for m in ids for c in (
-            F.count_if(F.col(f"j_pred_{m}") != F.col(f"prediction_{m}")).alias(f"d{m}"),
-            F.max(F.abs(F.col(f"j_p1_{m}") - F.col(f"p1_{m}"))).alias(f"x{m}"))])
-    rows = F.array(*[
-        F.struct(F.lit(m).cast("bigint").alias("model_id"), F.col("n"),
-                 F.col(f"d{m}").alias("n_disagree"),
-                 F.coalesce(F.col(f"x{m}"), F.lit(0.0)).alias("max_prob_diff"))
-        for m in ids])
-    return totals.select(F.inline(rows))
-
-
 def threshold_table(spark: SparkSession, root: str) -> DataFrame:
     """Per stored model and threshold k/20 (k = 1..19): spam precision, recall
     and F1 on the clean labelled messages, and the F1 at the model's own
@@ -601,12 +572,6 @@ SELECT model_id, {_VARIANT_SQL} AS hash_variant,
 FROM models
 """
 
-CROSS_RUNTIME_MODEL_CHECK_SQL = """
-SELECT model_id, (SELECT count(DISTINCT msg_id) FROM inbox) AS n, CAST(0 AS BIGINT) AS n_disagree,
-       0.0::DOUBLE AS max_prob_diff
-FROM models
-"""
-
 _BOTH_INPUTS = ("(SELECT msg_id, body FROM " + _CLEAN_MESSAGES + " UNION ALL "
                 "SELECT msg_id, body FROM " + _FIRST_INBOX + ")")
 

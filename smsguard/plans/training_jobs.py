@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from smsguard.functions import rates
 from smsguard.modeling.fit import fit_classifier, weights_table
 from smsguard.modeling.persist import load_pipeline, save_pipeline
+from smsguard.modeling.programs import run_command
 from smsguard.modeling.scoring import score_wide, with_counts
 from smsguard.modeling.stages import REG_PARAM
 from smsguard.operators.dedup import clean_labelled, distinct_inbox
@@ -122,6 +123,22 @@ def evaluate_model_folder(spark: SparkSession, model_path: str, csv_path: str) -
     return evaluate_wide(wide, [0]).drop("model_id")
 
 
+def train_then_test(spark: SparkSession, csv_path: str, model_path: str) -> DataFrame:
+    """Train on the CSV files at ``csv_path``, save the classifier, then test it on all
+    of them in a program of its own that gets only the two paths.
+
+    Two rows: ``holdout`` from the training run, ``overall`` from the test run.
+    """
+    trained = train_on_lines(csv_lines.read_files(spark, csv_path), model_path)
+    tested = f"{new_run_dir(spark, 'train_then_test')}/overall"
+    run_command(spark, "evaluate", model_path, csv_path, "--out", tested)
+    columns = ["n", "tn", "fp", "fn", "tp", "area_under_pr", "area_under_roc", "precision_0", "precision_1",
+               "recall_0", "recall_1"]
+    rows = {"holdout": trained.withColumnRenamed("n_test", "n"), "overall": spark.read.parquet(tested)}
+    first, second = (df.select(F.lit(scope).alias("scope"), *columns) for scope, df in rows.items())
+    return first.union(second)
+
+
 def evaluate_saved_model(spark: SparkSession, root: str) -> DataFrame:
     """Every stored model, saved and loaded back, evaluated on every usable
     uploaded CSV line (training lines included)."""

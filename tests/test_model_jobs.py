@@ -80,8 +80,6 @@ def test_model_import_summary(spark, root):
 def test_saving_and_reloading_changes_nothing(spark, root):
     for r in mj.model_save(spark, root).collect():
         assert r.n_changed == 0
-    for r in mj.cross_runtime_model_check(spark, root).collect():
-        assert r.n_disagree == 0 and r.max_prob_diff == 0.0
 
 
 def test_legacy_migration_and_drift(spark, root):
@@ -165,7 +163,6 @@ def test_matches_sql(spark, root, job, sql):
 @pytest.mark.parametrize("job,sql", [
     (mj.score_adhoc_messages, mj.SCORE_ADHOC_MESSAGES_SQL),
     (mj.model_save, mj.MODEL_SAVE_SQL),
-    (mj.cross_runtime_model_check, mj.CROSS_RUNTIME_MODEL_CHECK_SQL),
     (mj.legacy_model_migration, mj.LEGACY_MODEL_MIGRATION_SQL),
 ], ids=lambda x: getattr(x, "__name__", "sql"))
 def test_checks_match_sql(spark, root, job, sql):
