@@ -17,11 +17,20 @@ from pyspark.sql import functions as F
 TRAIN, TEST = "train", "test"
 
 
-def keyed_bucket(key: Column | str, seed: int = 42) -> Column:
-    """``0..99``: the first 8 hex digits of md5('<seed>:<key>') modulo 100."""
+def digest_number(text: Column) -> Column:
+    """The first 8 hex digits of a text's MD5 digest as an unsigned integer."""
+    return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("bigint")
+
+
+def keyed_number(key: Column | str, seed: int = 42) -> Column:
+    """The number that decides about a row: that of ``<seed>:<key>``."""
     col = F.col(key) if isinstance(key, str) else key
-    digest = F.md5(F.concat(F.lit(f"{seed}:"), col.cast("string")))
-    return F.pmod(F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint"), F.lit(100))
+    return digest_number(F.concat(F.lit(f"{seed}:"), col.cast("string")))
+
+
+def keyed_bucket(key: Column | str, seed: int = 42) -> Column:
+    """``0..99``: the keyed number modulo 100."""
+    return F.pmod(keyed_number(key, seed), F.lit(100))
 
 
 def keyed_side(key: Column | str, seed: int = 42, train_percent: int = 80) -> Column:
