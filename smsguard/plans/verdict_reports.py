@@ -16,7 +16,8 @@ from smsguard.functions.timeparts import utc_day
 from smsguard.operators.evaluation import (confusion_cells, confusion_counts_by, evaluation_rows,
                                           prediction_pairs, rates_by_class, score_pairs, spam_score)
 from smsguard.operators.running import running_totals
-from smsguard.sources.tables import read_table
+from smsguard.session import new_run_dir
+from smsguard.sources.tables import read_table, stored
 
 # Thresholds of the sweep: k/20 for k = 1..19.
 SWEEP_THRESHOLDS = [k / 20 for k in range(1, 20)]
@@ -182,9 +183,10 @@ def _curve_points(spark: SparkSession, root: str) -> DataFrame:
     """Per scorer and distinct score t: tp and fp of predicting spam for s >= t,
     with the scorer's totals P and N."""
     rows = _score_rows(spark, root)
-    per_score = rows.groupBy("scorer", "s").agg(
+    # Stored, since both the cut points and the totals read them.
+    per_score = stored(rows.groupBy("scorer", "s").agg(
         F.count_if(F.col("label") == 1).alias("pos"),
-        F.count_if(F.col("label") == 0).alias("neg"))
+        F.count_if(F.col("label") == 0).alias("neg")), f"{new_run_dir(spark, 'curve_points')}/scores")
     points = running_totals(per_score, ["scorer"], "s", ["pos", "neg"], descending=True)
     totals = per_score.groupBy("scorer").agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
     return (points.join(totals, on="scorer")
