@@ -16,7 +16,7 @@ from smsguard.modeling.scoring import score
 from smsguard.operators.dedup import distinct_inbox
 from smsguard.sources import csv_lines
 from smsguard.streaming import inbox as inbox_stream
-from smsguard.streaming import uploads, verdicts
+from smsguard.streaming import unscored, uploads, verdicts
 
 T0 = dt.datetime(2026, 3, 1, 0, 0, 0)
 
@@ -117,3 +117,29 @@ def test_upload_ingest_survives_restart(spark, tmp_path):
     everything = spark.createDataFrame([r for f in files for r in f], uploads.LINE_SCHEMA)
     assert sorted(uploads.kept_rows(spark, kept).collect()) == sorted(csv_lines.usable(everything).collect())
     assert sorted(r.line_id for r in uploads.quarantined_lines(spark, quar).collect()) == [1, 5, 6]
+
+
+def test_unscored_messages_are_reported_once_across_restarts(spark, tmp_path):
+    # Made-up traffic; minutes after T0. Message 3 is judged too late, 4 exactly in time,
+    # 5 only without a prediction, 6 before it was received, 7 comes in two days late and
+    # was judged in time, 8 comes in as late and was never judged, 1 is delivered twice.
+    at = lambda minutes: T0 + dt.timedelta(minutes=minutes)
+    m = lambda i, minutes: (i, f"s{i}", at(minutes))
+    v = lambda i, minutes, prediction=1.0: (i, at(minutes), prediction)
+    steps = [([m(1, 0), m(2, 0), m(3, 5)], [v(2, 10), v(7, 30)]),
+             ([m(4, 10), m(5, 10), m(1, 0)], [v(3, 66), v(4, 70), v(5, 71, None), v(6, 75)]),
+             ([m(6, 80), m(9, 2000)], [v(None, 1000, None)]),
+             ([m(7, 20), m(8, 20), m(1, 0)], [v(None, 2880, None), v(9, 2881)])]
+    land, table, ckpt = tmp_path / "land", str(tmp_path / "unscored"), str(tmp_path / "ckpt")
+    reported = []
+    for messages, scored in steps:
+        _land(spark, messages, unscored.MESSAGE_SCHEMA, str(land / "m"), "m")
+        _land(spark, scored, unscored.VERDICT_SCHEMA, str(land / "v"), "v")
+        for _ in range(2):
+            unscored.report_unscored(
+                unscored.rows_landing(spark, str(land / "m"), unscored.MESSAGE_SCHEMA),
+                unscored.rows_landing(spark, str(land / "v"), unscored.VERDICT_SCHEMA),
+                table, ckpt).awaitTermination()
+        reported.append(sorted(r.msg_id for r in spark.read.schema(unscored.MESSAGE_SCHEMA).parquet(table).collect()))
+    assert reported[-1] == [1, 3, 5, 8, 9]
+    assert reported[0] == [] and reported[2] == [1, 3, 5]
