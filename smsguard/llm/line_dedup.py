@@ -2,7 +2,8 @@
 
 Line keys are reduced to hashes and range-partitioned with a secondary order
 by document and position, so a key that fills the corpus is spread over many
-tasks. Each task sums up its stretch of a key, and the small sums are joined.
+tasks. Each task sums up its stretch of a key; the small sums are added up and
+go back to the stretches, so no task ever sees a whole key.
 Which lines stay is returned as a compressed bitmap per document: a map from
 word number to 64 bits, without the words in which nothing is dropped.
 """
@@ -53,12 +54,16 @@ def dropped_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                      "doc_id", "version", "at"))
     # Stored first, since a range partitioning reads its input twice.
     ordered = (written(lines, "line-keys").repartitionByRange("h", "g", "doc_id")
-               .sortWithinPartitions("h", "g", "doc_id", "at"))
-    held = ordered.groupBy("h", "g", "doc_id").agg(
-        F.collect_set(F.struct("version", "at")).alias("places"))
-    common = (held.groupBy("h", "g").agg(F.count("*").alias("n"), F.max("doc_id").alias("last"))
-              .where(F.col("n") >= min_documents))
-    return (held.join(common, ["h", "g"]).where(F.col("doc_id") < F.col("last"))
+               .sortWithinPartitions("h", "g", "doc_id", "at")
+               .withColumn("stretch", F.spark_partition_id()))
+    held = written(ordered.groupBy("h", "g", "stretch", "doc_id").agg(
+        F.collect_set(F.struct("version", "at")).alias("places")), "line-places")
+    # A document lies in one stretch of a key, so the stretches' counts add up.
+    sums = held.groupBy("h", "g", "stretch").agg(F.count("*").alias("n"), F.max("doc_id").alias("last"))
+    common = (sums.groupBy("h", "g").agg(F.sum("n").alias("n"), F.max("last").alias("last"))
+              .where(F.col("n") >= min_documents).drop("n"))
+    common = sums.select("h", "g", "stretch").join(common, ["h", "g"])
+    return (held.join(common, ["h", "g", "stretch"]).where(F.col("doc_id") < F.col("last"))
             .select("doc_id", F.inline("places"))
             .groupBy("doc_id", "version", F.expr("at div 64").cast("int").alias("word"))
             .agg(F.bit_or(F.expr("shiftleft(1L, at % 64)")).alias("bits"))

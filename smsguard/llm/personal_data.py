@@ -12,9 +12,10 @@ spans in other forms, such as phone numbers without a country code.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Iterator
-from itertools import chain
+from collections.abc import Callable, Iterator
+from itertools import accumulate, chain
 from math import exp, log
 
 import pyarrow as pa
@@ -35,7 +36,8 @@ HINT = re.compile(rb"[0-9@]").search
 REGION = re.compile(r"(?<!\S)(?=\S)[^\s0-9@]*+[0-9@]\S*+(?: [^\s0-9@]*+[0-9@]\S*+)*+")
 ATOM = re.compile(r"[0-9]+|[^\W\d_]+|\s|.", re.S)
 MAX_ATOMS = 16
-# Regions that the model learns from, at any input size, and their length.
+# Regions that the model learns from, at any input size, and their greatest length;
+# longer ones are searched like all others.
 SAMPLE, SAMPLE_CHARS, ROUNDS, RATE, DECAY = 1500, 200, 12, 0.3, 1e-4
 
 Span = tuple[int, int, int]  # start, kind, end
@@ -90,11 +92,19 @@ class SpanModel:
     def __init__(self):
         self.weights: defaultdict[tuple[int, str], float] = defaultdict(float)
 
-    def candidates(self, text: str) -> tuple[list[int], list[list[tuple[int, tuple[str, ...]]]]]:
-        """Atom bounds, and for every end the possible starts with features."""
+    def candidates(self, text: str, taken: Callable[[int, int], bool] = lambda start, end: False,
+                   ) -> tuple[list[int], list[list[tuple[int, tuple[str, ...]]]]]:
+        """Atom bounds, and for every end the possible starts with features.
+
+        No candidate has an atom that is ``taken``.
+        """
         bounds = [0, *(m.end() for m in ATOM.finditer(text))]
+        free, first = [0], 0
+        for j in range(1, len(bounds)):
+            first = j if taken(bounds[j - 1], bounds[j]) else first
+            free.append(first)
         spans = [[(i, span_features(text, bounds[i], bounds[j]))
-                  for i in range(max(0, j - MAX_ATOMS), j)
+                  for i in range(max(free[j], j - MAX_ATOMS), j)
                   if not text[bounds[i]].isspace() and not text[bounds[j] - 1].isspace()
                   and re.search("[0-9@]", text[bounds[i]:bounds[j]])]
                  for j in range(len(bounds))]
@@ -103,9 +113,9 @@ class SpanModel:
     def score(self, kind: int, features: tuple[str, ...]) -> float:
         return sum(self.weights.get((kind, f), 0.0) for f in features)
 
-    def best(self, text: str) -> list[Span]:
-        """The best division of a region into spans and text between them."""
-        bounds, spans = self.candidates(text)
+    def best(self, text: str, taken: Callable[[int, int], bool] = lambda start, end: False) -> list[Span]:
+        """The best division of what is not ``taken`` of a region into spans and text between them."""
+        bounds, spans = self.candidates(text, taken)
         top, step = [0.0], [None]
         for j in range(1, len(bounds)):
             value, way = top[j - 1], None
@@ -193,11 +203,14 @@ def fit_spans(docs: DataFrame, text: str = "text") -> SpanModel:
 def all_spans(text: str, model: SpanModel) -> tuple[list[Span], list[Span]]:
     """Spans of the patterns, and those with what the model adds beside them."""
     base = pattern_spans(text)
+    starts = [start for start, _, _ in base]
+    # The furthest end of all spans up to each one.
+    ends = [0, *accumulate((end for _, _, end in base), max)]
     more = []
     for m in REGION.finditer(text):
-        near = [s for s in base if s[0] < m.end() and s[2] > m.start()]
-        more += [(a + m.start(), k, b + m.start()) for a, k, b in model.best(m[0])
-                 if all(b + m.start() <= s[0] or a + m.start() >= s[2] for s in near)]
+        at = m.start()
+        taken = lambda start, end: ends[bisect_left(starts, end + at)] > start + at
+        more += [(a + at, k, b + at) for a, k, b in model.best(m[0], taken)]
     return base, sorted(chain(base, more))
 
 

@@ -3,8 +3,8 @@
 The verdict compares two multinomial models over hashed n-grams: one of
 trusted documents, one of the whole corpus. A document's log-likelihood ratio,
 divided by its number of n-grams, is held against a fixed threshold. The
-n-grams are the last three characters of words, which carry inflection as well
-as stray symbols.
+n-grams are runs of three characters: the first, middle and last of each word,
+wherever stray symbols may stand.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from smsguard.sources.tables import read_table
 MIN_WORDS, MAX_REPEATED_PERCENT = 20, 30
 WINDOW = 8
 BUCKETS = 1 << 14
-ENDING = 3
+NGRAM = 3
 # Mean log ratio per n-gram below which a document is unlike the trusted ones.
 THRESHOLD = -0.35
 TRUSTED_SAMPLE = 20_000
@@ -68,9 +68,16 @@ def rule_counts(docs: DataFrame) -> DataFrame:
                   "spans", "ranked", "places", "lines"))
 
 
-def ngram_buckets(words: str) -> Column:
-    """Bucket of the last characters of every word in an array."""
-    return F.transform(words, lambda w: F.pmod(F.hash(F.right(w, F.lit(ENDING))), F.lit(BUCKETS)))
+def ngram_buckets(words: str) -> list[Column]:
+    """Buckets of the first, middle and last characters of every word in an array.
+
+    In words of up to four characters some of the three are equal.
+    """
+    bucket = lambda run: F.pmod(F.hash(run), F.lit(BUCKETS))
+    middle = lambda w: F.greatest(F.lit(1), F.expr("1") + F.floor((F.length(w) - NGRAM) / 2)).cast("int")
+    return [F.transform(words, lambda w: bucket(F.substring(w, 1, NGRAM))),
+            F.transform(words, lambda w: bucket(F.substring(w, middle(w), F.lit(NGRAM)))),
+            F.transform(words, lambda w: bucket(F.right(w, F.lit(NGRAM))))]
 
 
 def ratio_table(docs: DataFrame, trusted: DataFrame) -> DataFrame:
@@ -80,7 +87,7 @@ def ratio_table(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     ``TRUSTED_SAMPLE`` documents and is broadcast.
     """
     counts = (docs.join(F.broadcast(trusted.withColumn("good", F.lit(1))), "doc_id", "left")
-              .select("good", F.explode(ngram_buckets("words")).alias("bucket"))
+              .select("good", F.explode(F.concat(*ngram_buckets("words"))).alias("bucket"))
               .groupBy("bucket").agg(F.count("*").alias("raw"), F.count("good").alias("good")))
     full = docs.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket"))
     counts = full.join(counts, "bucket", "left").fillna(0)
@@ -110,8 +117,9 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id",
              .where("doc_id is not null").distinct()
              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_SAMPLE))
     weights = written(ratio_table(rows, known), "quality-weights")
-    total = F.aggregate(ngram_buckets("words"), F.lit(0.0),
-                        lambda s, b: s + F.get("weights", b))
+    sums = [F.aggregate(buckets, F.lit(0.0), lambda s, b: s + F.get("weights", b))
+            for buckets in ngram_buckets("words")]
+    total = sum(sums[1:], sums[0]) / len(sums)
     failed = ((F.col("n_words") < MIN_WORDS)
               | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
     # The table of weights is one row of fixed length.

@@ -3,7 +3,8 @@
 A vector is cut into segments. From the mean and deviation of each segment of
 two vectors follows a lower bound of their distance and so, with their norms,
 an upper bound of their inner product. Bounds are taken from few segments to
-many; only vectors that can still enter a query's best are compared in full.
+many; a query and a vector are compared in full only if their bound reaches the
+query's threshold. The first thresholds come from a small sample.
 """
 
 from __future__ import annotations
@@ -25,7 +26,9 @@ QUERY_EVERY = 100
 SEGMENTS = (4, 16)
 # Queries searched in one pass over the table, and vectors compared at once.
 QUERY_BLOCK = 4096
-CHUNK = 2048
+CHUNK = 1024
+# Vectors, at any input size, from which the first thresholds are taken.
+SAMPLE = 2000
 
 
 def scaled_vectors(vectors: DataFrame, vec_id: str = "vec_id",
@@ -50,34 +53,77 @@ def segment_features(x: np.ndarray, count: int) -> np.ndarray:
 
 
 class Search:
-    """The best vectors found so far for a block of queries of equal length."""
+    """The best vectors found so far for a block of queries of equal length.
 
-    def __init__(self, ids: np.ndarray, queries: np.ndarray, top: int):
-        self.ids, self.queries, self.top = ids, queries, top
+    ``least`` has, for each query, a score that its last match surely reaches.
+    """
+
+    def __init__(self, ids: np.ndarray, queries: np.ndarray, top: int, least: np.ndarray):
+        self.ids, self.queries, self.top, self.least = ids, queries, top, least.copy()
         self.features = [segment_features(queries, s) for s in SEGMENTS]
-        self.least = np.full(len(ids), -np.inf)
         self.best = [(np.zeros(0), np.zeros(0, "int64"))] * len(ids)
+        self.compared = 0
+
+    def survivors(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Query and vector numbers of the pairs that no bound rules out."""
+        coarse, *finer = self.features
+        bound = coarse @ segment_features(vectors, SEGMENTS[0]).T
+        # The bounds are rounded, so they get a small allowance.
+        slack = 1 + 1e-9 * np.abs(bound).max(initial=0)
+        query, at = np.nonzero(bound + slack >= self.least[:, None])
+        for count, features in zip(SEGMENTS[1:], finer):
+            query, at = self.reaching(query, at, features, segment_features(vectors, count), slack)
+        return query, at
+
+    def reaching(self, query: np.ndarray, at: np.ndarray, left: np.ndarray, right: np.ndarray,
+                 slack: float) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs whose product of rows reaches the query's least score."""
+        keep = products(query, at, left, right) + slack >= self.least[query]
+        return query[keep], at[keep]
 
     def add(self, ids: np.ndarray, vectors: np.ndarray) -> None:
-        alive = np.arange(len(ids))
-        for count, features in zip(SEGMENTS, self.features):
-            bound = features @ segment_features(vectors[alive], count).T
-            # The bounds are rounded, so they get a small allowance.
-            slack = 1 + 1e-9 * np.abs(bound).max(initial=0)
-            alive = alive[(bound + slack >= self.least[:, None]).any(0)]
-        scores = self.queries @ vectors[alive].T
-        hopeful = (scores >= self.least[:, None]) & (self.ids[:, None] != ids[alive])
-        for q in np.flatnonzero(hopeful.any(1)).tolist():
-            at = np.flatnonzero(hopeful[q])
-            points = np.r_[self.best[q][0], scores[q, at]]
-            names = np.r_[self.best[q][1], ids[alive[at]]]
+        query, at = self.survivors(vectors)
+        own = self.ids[query] == ids[at]
+        query, at = query[~own], at[~own]
+        self.compared += len(query)
+        scores = products(query, at, self.queries, vectors)
+        hopeful = scores >= self.least[query]
+        query, at, scores = query[hopeful], at[hopeful], scores[hopeful]
+        edges = np.flatnonzero(np.r_[True, query[1:] != query[:-1], True]) if len(query) else [0]
+        for a, b in zip(edges[:-1], edges[1:]):
+            q = query[a]
+            points = np.r_[self.best[q][0], scores[a:b]]
+            names = np.r_[self.best[q][1], ids[at[a:b]]]
             order = np.lexsort((names, -points))[:self.top]
             self.best[q] = points[order], names[order]
             if len(order) == self.top:
-                self.least[q] = points[order[-1]]
+                self.least[q] = max(self.least[q], points[order[-1]])
+
+
+def products(query: np.ndarray, at: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Inner products of given pairs of rows; all at once if most pairs are asked for."""
+    if 8 * len(query) > len(left) * len(right):
+        return (left @ right.T)[query, at]
+    out = np.empty(len(query))
+    for start in range(0, len(query), 4096):
+        part = slice(start, start + 4096)
+        out[part] = np.einsum("ij,ij->i", left[query[part]], right[at[part]])
+    return out
+
+
+def first_thresholds(ids: np.ndarray, queries: np.ndarray, sample: list[tuple[int, list[float]]],
+                     top: int) -> np.ndarray:
+    """A score that ``top`` vectors of a sample reach, for each query."""
+    near = [(i, v) for i, v in sample if len(v) == queries.shape[1]]
+    if len(near) <= top:
+        return np.full(len(ids), -np.inf)
+    scores = queries @ np.array([v for _, v in near]).T
+    scores[ids[:, None] == np.array([i for i, _ in near])] = -np.inf
+    return np.partition(scores, -top, axis=1)[:, -top]
 
 
-def search_block(vectors: DataFrame, queries: list[tuple[int, list[float]]], top: int) -> DataFrame:
+def search_block(vectors: DataFrame, queries: list[tuple[int, list[float]]], top: int,
+                 sample: list[tuple[int, list[float]]]) -> DataFrame:
     """The best of each partition of ``vectors`` for one block of queries.
 
     Vectors of different length are not compared.
@@ -85,9 +131,10 @@ def search_block(vectors: DataFrame, queries: list[tuple[int, list[float]]], top
     lengths = sorted({len(v) for _, v in queries})
     sides = [(n, np.array([i for i, v in queries if len(v) == n], "int64"),
               np.array([v for _, v in queries if len(v) == n])) for n in lengths]
+    least = {n: first_thresholds(ids, matrix, sample, top) for n, ids, matrix in sides}
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        running = {n: Search(ids, matrix, top) for n, ids, matrix in sides}
+        running = {n: Search(ids, matrix, top, least[n]) for n, ids, matrix in sides}
         for batch in batches:
             for start in range(0, batch.num_rows, CHUNK):
                 rows = batch.slice(start, CHUNK)
@@ -121,10 +168,12 @@ def top_matches(vectors: DataFrame, queries: DataFrame, top: int = TOP) -> DataF
     blocks = asked.count() // QUERY_BLOCK + 1
     asked = written(asked.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks))),
                     "search-queries")
+    drawn = vectors.orderBy(F.xxhash64("vec_id"), "vec_id", "v").limit(SAMPLE).collect()
+    sample = [(r.vec_id, r.v) for r in drawn]
     path = new_run_dir(spark, "search-parts")
     for block in range(blocks):
         held = [(r.vec_id, r.v) for r in asked.where(F.col("block") == block).collect()]
-        search_block(vectors, held, top).write.mode("append").parquet(path)
+        search_block(vectors, held, top, sample).write.mode("append").parquet(path)
     parts = spark.read.schema("query_id long, vec_id long, score long").parquet(path)
     place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return (parts.withColumn("rank", place).where(F.col("rank") <= top)

@@ -223,6 +223,43 @@ def test_nearest_vectors_equal_all_products(spark, odd, monkeypatch):
     assert sorted(map(tuple, got.collect())) == sorted(want)
 
 
+def test_bounds_discard_vectors_and_change_no_score():
+    rng = np.random.default_rng(6)
+    # Vectors with a level of their own in each part, as segment means can tell apart.
+    levels = np.repeat(rng.integers(-900, 900, (3000, 8)), 8, axis=1)
+    vectors = (levels + rng.integers(-60, 60, levels.shape)).astype("float64")
+    ids, queries = np.arange(40), vectors[:40]
+    sample = [(i, vectors[i].tolist()) for i in range(500, 700)]
+    least = vector_search.first_thresholds(ids, queries, sample, 10)
+    search = vector_search.Search(ids, queries, 10, least)
+    for start in range(0, 3000, 512):
+        search.add(np.arange(start, min(start + 512, 3000)), vectors[start:start + 512])
+    assert search.compared < 0.1 * 40 * 3000
+    for q in range(40):
+        want = sorted((-float(queries[q] @ v), i) for i, v in enumerate(vectors) if i != q)[:10]
+        assert [(-s, i) for s, i in zip(*search.best[q])] == want
+
+
+def test_junk_anywhere_in_words_lowers_the_ratio(spark):
+    """Made-up texts: plain ones are trusted, a few have signs inside their words."""
+    rng = np.random.default_rng(8)
+    word = lambda: "".join(rng.choice(list("abcdeilnorst"), rng.integers(3, 9)))
+    plain = [" ".join(word() for _ in range(60)) for _ in range(300)]
+    odd = [" ".join({"start": "$$#" + w, "end": w + "$$#", "middle": w[:len(w) // 2] + "$$#" + w[len(w) // 2:]}[at]
+                    for w in plain[k].split()) for k, at in enumerate(("start", "end", "middle"))]
+    docs = spark.createDataFrame([*enumerate(plain), *((1000 + k, t) for k, t in enumerate(odd))], "doc_id long, text string")
+    got = {r.doc_id: r for r in quality.judge_quality(docs, docs.where("doc_id < 250").select("doc_id")).collect()}
+    assert all(got[i].kept for i in range(300)) and not any(got[1000 + k].kept for k in range(3))
+
+
+def test_many_addresses_in_one_text_take_little_time():
+    import time
+    text = " ".join(f"a{i}.b@mail{i}.example.org" for i in range(8000))
+    began = time.process_time()
+    base, every = personal_data.all_spans(text, personal_data.SpanModel())
+    assert len(base) == len(every) == 8000 and time.process_time() - began < 8
+
+
 def test_rule_counts_equal_plain_python(docs, empty):
     trusted = docs.where("doc_id in (5, 6, 11)").select("doc_id")
     got = quality.judge_quality(docs, trusted).where("doc_id is not null").collect()
