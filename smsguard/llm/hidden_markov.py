@@ -27,7 +27,7 @@ SYMBOLS = 1 + FREQUENT_WORDS + SHARED_SYMBOLS  # the first one is the end
 # The start of training: rounds on a sample, its documents and its tokens of each.
 FIRST_ROUNDS, FIRST_DOCUMENTS, FIRST_TOKENS = 25, 2000, 200
 # Training on all rows ends when a round gains less than this, in log10 per token.
-LEAST_GAIN, MOST_ROUNDS = 0.003, 5
+LEAST_GAIN, MOST_ROUNDS = 0.02, 6
 # So many of a word's occurrences are spread over all states alike.
 SPREAD = 0.5
 SPAN = 128  # tokens that training looks at together
@@ -65,6 +65,9 @@ def symbol_sequences(docs: DataFrame, frequent: dict[bytes, tuple[int, int]]) ->
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = spread.value
+        points = np.zeros(FREQUENT_WORDS + 1)
+        for place, n in known.values():
+            points[place] = np.log10(n + SMOOTHING)
         for rows, texts in text_blocks(batches):
             words = [t.lower().split() for t in texts]
             distinct = list(set().union(*words))
@@ -72,9 +75,6 @@ def symbol_sequences(docs: DataFrame, frequent: dict[bytes, tuple[int, int]]) ->
             lists = [np.fromiter(map(symbols.__getitem__, one), "int32", len(one)) for one in words]
             rare = [[w.decode() for w, s in zip(one, ids.tolist()) if s < 0]
                     for one, ids in zip(words, lists)]
-            points = np.zeros(FREQUENT_WORDS + 1)
-            for place, n in known.values():
-                points[place] = np.log10(n + SMOOTHING)
             yield pa.record_batch([
                 rows.column(0), rows.column(1),
                 pa.array([np.append(np.abs(x), 0).astype("<u2").tobytes() for x in lists], pa.binary()),
