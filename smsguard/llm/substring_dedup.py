@@ -10,6 +10,7 @@ passage that fills the corpus costs a group one entry per block.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -45,30 +46,33 @@ def prefixes(texts: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray]:
     return runs[inside], owner[:len(runs)][inside]
 
 
-def by_document(docs: np.ndarray, codes: np.ndarray, group: np.ndarray | int) -> pa.RecordBatch:
-    """Rows of ``group``, ``doc_id`` and the codes found for it."""
-    order = np.argsort(docs, kind="stable")
-    docs, codes = docs[order], codes[order]
-    first = np.flatnonzero(np.r_[True, docs[1:] != docs[:-1]]) if len(docs) else np.zeros(0, int)
-    lists = [codes[a:b].astype("<u8").tobytes() for a, b in zip(first, np.r_[first[1:], len(docs)])]
-    groups = np.full(len(first), group) if np.isscalar(group) else docs[first] % len(group)
-    return pa.record_batch([pa.array(groups.astype("int32")), pa.array(docs[first].astype("int64")),
-                            pa.array(lists, pa.binary())], names=["group", "doc_id", "codes"])
+def by_bucket(owners: np.ndarray, codes: np.ndarray, buckets: int, group: int | None = None) -> pa.RecordBatch:
+    """Codes found for documents, one row for each bucket of documents."""
+    ids, place = np.unique(owners, return_inverse=True)
+    bucket = np.array([zlib.crc32(str(i).encode()) % buckets for i in ids.tolist()], "int32")[place]
+    order = np.argsort(bucket, kind="stable")
+    ends = np.searchsorted(bucket[order], np.arange(buckets + 1))
+    full = np.flatnonzero(np.diff(ends))
+    parts = [order[ends[i]:ends[i + 1]] for i in full]
+    return pa.record_batch([
+        pa.array((full if group is None else np.full(len(full), group)).astype("int32")),
+        pa.array(full.astype("int32")), pa.array([planes(codes[x]) for x in parts], pa.binary()),
+        pa.array([planes(owners[x].view("uint64")) for x in parts], pa.binary())],
+        names=["group", "bucket", "codes", "owners"])
 
 
-def repeated_prefixes(docs: DataFrame, width: int = WIDTH, doc_id: str = "doc_id",
-                      text: str = "text") -> DataFrame:
+def group_count(rows: DataFrame) -> int:
+    """So many groups that each has about ``GROUP_BYTES`` of text."""
+    return int((rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // GROUP_BYTES) + 1
+
+
+def repeated_prefixes(rows: DataFrame, width: int, groups: int) -> DataFrame:
     """Prefixes of each document that also start a suffix of an earlier one.
 
-    Returns rows of ``doc_id`` and ``codes`` (little-endian 64-bit). A
-    document can have several rows; one without repeats has none. Rows with a
-    null id take no part, rows of equal id count as one document.
+    ``rows`` has ``doc_id`` and ``text``. Returns ``bucket`` (of documents),
+    ``codes`` and ``owners`` (their documents), both as :func:`planes`. Rows
+    with a null id take no part, rows of equal id count as one document.
     """
-    rows = (docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-            .where("doc_id is not null and text is not null"))
-    held = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    groups = int(held // GROUP_BYTES) + 1
-
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, texts in text_blocks(batches):
             ids = block.column(0).to_numpy()
@@ -81,35 +85,41 @@ def repeated_prefixes(docs: DataFrame, width: int = WIDTH, doc_id: str = "doc_id
             new = np.r_[True, codes[1:] != codes[:-1]]
             least = owners[np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))]
             late = owners > least
-            yield by_document(owners[late], codes[late], np.arange(groups))
+            yield by_bucket(owners[late], codes[late], groups)
             codes, owners = codes[new], owners[new]
             # A group holds a range of codes; the sorted codes fall into slices.
             group = ((codes >> np.uint64(32)) * np.uint64(groups)) >> np.uint64(32)
             ends = np.searchsorted(group, np.arange(groups + 1, dtype="uint64"))
             full = np.flatnonzero(np.diff(ends))
+            parts = [slice(ends[g], ends[g + 1]) for g in full]
             yield pa.record_batch([
-                pa.array(full.astype("int32")), pa.nulls(len(full), pa.int64()),
-                pa.array([planes(codes[ends[g]:ends[g + 1]])
-                          + planes(owners[ends[g]:ends[g + 1]]) for g in full], pa.binary())],
-                names=["group", "doc_id", "codes"])
+                pa.array(full.astype("int32")), pa.nulls(len(full), pa.int32()),
+                pa.array([planes(codes[x]) for x in parts], pa.binary()),
+                pa.array([planes(owners[x].view("uint64")) for x in parts], pa.binary())],
+                names=["group", "bucket", "codes", "owners"])
 
     def meet(table: pa.Table) -> pa.Table:
-        sent = pc.is_null(table.column("doc_id"))
+        sent = pc.is_null(table.column("bucket"))
         known = table.filter(pc.invert(sent))
-        raw = [x.as_py() for x in table.column("codes").filter(sent)]
-        codes = np.concatenate([from_planes(x[:len(x) // 2]) for x in raw] or [np.zeros(0, "u8")])
-        owners = np.concatenate([from_planes(x[len(x) // 2:]) for x in raw] or [np.zeros(0, "u8")])
-        codes, owners = codes.astype("uint64"), owners.astype("uint64").view("int64")
+        codes, owners = unpacked(table.filter(sent))
         order = np.lexsort((owners, codes))
         codes, owners = codes[order], owners[order]
         new = np.r_[True, codes[1:] != codes[:-1]][:len(codes)]
         least = owners[np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))]
         late = owners > least
-        found = by_document(owners[late], codes[late], 0)
-        return pa.concat_tables([known, pa.Table.from_batches([found])]).select(["doc_id", "codes"])
+        found = by_bucket(owners[late], codes[late], groups, 0)
+        return pa.concat_tables([known, pa.Table.from_batches([found])]).select(["bucket", "codes", "owners"])
+
+    present = rows.where("doc_id is not null and text is not null")
+    return (in_small_batches(present).mapInArrow(send, "group int, bucket int, codes binary, owners binary")
+            .groupBy("group").applyInArrow(meet, "bucket int, codes binary, owners binary"))
 
-    return (in_small_batches(rows).mapInArrow(send, "group int, doc_id long, codes binary")
-            .groupBy("group").applyInArrow(meet, "doc_id long, codes binary"))
+
+def unpacked(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """All codes and owners of a table that holds them as :func:`planes`."""
+    codes, owners = (np.concatenate([np.zeros(0, ">u8"), *(from_planes(x.as_py()) for x in table.column(c))])
+                     .astype("uint64") for c in ("codes", "owners"))
+    return codes, owners.view("int64")
 
 
 def drop_repeats(docs: DataFrame, width: int = WIDTH, doc_id: str = "doc_id",
@@ -118,38 +128,42 @@ def drop_repeats(docs: DataFrame, width: int = WIDTH, doc_id: str = "doc_id",
 
     Returns ``doc_id``, ``kept`` (remaining words, joined by one space),
     ``n_words`` and ``n_removed`` for every row of ``docs``. Null texts have
-    no words. What repeats is judged on the input, not on what is left.
+    no words. What repeats is judged on the input, not on what is left. Texts
+    meet their repeats in buckets of about ``GROUP_BYTES``.
     """
-    found = (repeated_prefixes(docs, width, doc_id, text)
-             .groupBy("doc_id").agg(F.collect_list("codes").alias("codes")))
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-
-    def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, texts in text_blocks(batches):
-            codes, sizes, words = word_codes(texts)
+    groups = group_count(rows)
+    found = repeated_prefixes(rows, width, groups)
+    # Rows without an id have no repeats and go anywhere.
+    bucket = F.coalesce(F.crc32(F.col("doc_id").cast("string")), F.monotonically_increasing_id()) % groups
+
+    def remove(texts: pa.Table, repeats: pa.Table) -> pa.Table:
+        codes, owners = unpacked(repeats)
+        order = np.argsort(owners, kind="stable")
+        codes, owners = codes[order], owners[order]
+        out = []
+        for block, held in text_blocks(iter(texts.to_batches())):
+            runs_of, sizes, words = word_codes(held)
             ends = np.cumsum(sizes)
-            kept, removed = [], []
-            for i, repeats in enumerate(block.column(2)):
-                one = words[i]
-                gone = 0
-                if repeats.is_valid:
-                    known = np.frombuffer(b"".join(repeats.as_py()), "<u8")
-                    runs = window_codes(codes[ends[i] - sizes[i]:ends[i]], width)
-                    hits = np.flatnonzero(np.isin(runs, known))
-                    edge = np.zeros(len(one) + 1, "int64")
+            for i, (name, one) in enumerate(zip(block.column(0).to_pylist(), words)):
+                a, b = (0, 0) if name is None else np.searchsorted(owners, [name, name + 1])
+                n = len(one)
+                if b > a:
+                    runs = window_codes(runs_of[ends[i] - sizes[i]:ends[i]], width)
+                    hits = np.flatnonzero(np.isin(runs, codes[a:b]))
+                    edge = np.zeros(n + 1, "int64")
                     np.add.at(edge, hits, 1)
                     np.add.at(edge, hits + width, -1)
-                    free = np.cumsum(edge)[:-1] == 0
-                    gone = len(one) - int(free.sum())
-                    one = [w for w, f in zip(one, free.tolist()) if f]
-                kept.append(b" ".join(one).decode())
-                removed.append(gone)
-            yield pa.record_batch([block.column(0), pa.array(kept, pa.string()),
-                                   pa.array(sizes), pa.array(removed, pa.int64())],
-                                  names=["doc_id", "kept", "n_words", "n_removed"])
-
-    return (rows.join(found, "doc_id", "left").select("doc_id", "text", "codes")
-            .mapInArrow(remove, "doc_id long, kept string, n_words long, n_removed long"))
+                    one = [w for w, f in zip(one, (np.cumsum(edge)[:-1] == 0).tolist()) if f]
+                out.append((name, b" ".join(one).decode(), n, n - len(one)))
+        kinds = [pa.int64(), pa.string(), pa.int64(), pa.int64()]
+        columns = zip(*out) if out else [[]] * 4
+        return pa.table([pa.array(c, k) for c, k in zip(columns, kinds)],
+                        names=["doc_id", "kept", "n_words", "n_removed"])
+
+    return (rows.withColumn("bucket", bucket.cast("int")).select("doc_id", "text", "bucket").groupBy("bucket")
+            .cogroup(found.groupBy("bucket"))
+            .applyInArrow(remove, "doc_id long, kept string, n_words long, n_removed long"))
 
 
 def passage_removal(spark: SparkSession, root: str) -> DataFrame:
