@@ -3,8 +3,7 @@
 The verdict compares two multinomial models over hashed n-grams: one of
 trusted documents, one of the whole corpus. A document's log-likelihood ratio,
 divided by its number of n-grams, is held against a fixed threshold. The
-n-grams are runs of three characters: the first, middle and last of each word,
-wherever stray symbols may stand.
+n-grams are all runs of three characters within a word.
 """
 
 from __future__ import annotations
@@ -19,8 +18,9 @@ MIN_WORDS, MAX_REPEATED_PERCENT = 20, 30
 WINDOW = 8
 BUCKETS = 1 << 14
 NGRAM = 3
-# Mean log ratio per n-gram below which a document is unlike the trusted ones.
-THRESHOLD = -0.35
+# Mean log ratio per n-gram below which a document is unlike the trusted ones: its
+# n-grams are half as likely there as in the corpus. Good documents lie near 0.
+THRESHOLD = -0.7
 TRUSTED_SAMPLE = 20_000
 
 
@@ -68,27 +68,28 @@ def rule_counts(docs: DataFrame) -> DataFrame:
                   "spans", "ranked", "places", "lines"))
 
 
-def ngram_buckets(words: str) -> list[Column]:
-    """Buckets of the first, middle and last characters of every word in an array.
+def ngram_starts(word: Column) -> Column:
+    """Where the n-grams of a word start; a shorter word is one n-gram."""
+    return F.sequence(F.lit(1), F.greatest(F.length(word) - (NGRAM - 1), F.lit(1)))
 
-    In words of up to four characters some of the three are equal.
-    """
-    bucket = lambda run: F.pmod(F.hash(run), F.lit(BUCKETS))
-    middle = lambda w: F.greatest(F.lit(1), F.expr("1") + F.floor((F.length(w) - NGRAM) / 2)).cast("int")
-    return [F.transform(words, lambda w: bucket(F.substring(w, 1, NGRAM))),
-            F.transform(words, lambda w: bucket(F.substring(w, middle(w), F.lit(NGRAM)))),
-            F.transform(words, lambda w: bucket(F.right(w, F.lit(NGRAM))))]
+
+def ngram_bucket(word: Column, start: Column) -> Column:
+    return F.pmod(F.hash(F.substring(word, start, F.lit(NGRAM))), F.lit(BUCKETS))
 
 
 def ratio_table(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """One row with ``weights``, the log ratio of every bucket.
 
     ``docs`` has ``doc_id`` and ``words``; ``trusted`` has the ids of at most
-    ``TRUSTED_SAMPLE`` documents and is broadcast.
+    ``TRUSTED_SAMPLE`` documents and is broadcast. Equal words are counted
+    first, so each is cut into n-grams once.
     """
-    counts = (docs.join(F.broadcast(trusted.withColumn("good", F.lit(1))), "doc_id", "left")
-              .select("good", F.explode(F.concat(*ngram_buckets("words"))).alias("bucket"))
-              .groupBy("bucket").agg(F.count("*").alias("raw"), F.count("good").alias("good")))
+    words = (docs.join(F.broadcast(trusted.withColumn("good", F.lit(1))), "doc_id", "left")
+             .select("good", F.explode("words").alias("word"))
+             .groupBy("word").agg(F.count("*").alias("raw"), F.count("good").alias("good")))
+    counts = (words.select("raw", "good", F.explode(F.transform(
+                  ngram_starts(F.col("word")), lambda i: ngram_bucket(F.col("word"), i))).alias("bucket"))
+              .groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("good").alias("good")))
     full = docs.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket"))
     counts = full.join(counts, "bucket", "left").fillna(0)
     sums = counts.agg(F.sum("raw").alias("raws"), F.sum("good").alias("goods"))
@@ -117,14 +118,16 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id",
              .where("doc_id is not null").distinct()
              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_SAMPLE))
     weights = written(ratio_table(rows, known), "quality-weights")
-    sums = [F.aggregate(buckets, F.lit(0.0), lambda s, b: s + F.get("weights", b))
-            for buckets in ngram_buckets("words")]
-    total = sum(sums[1:], sums[0]) / len(sums)
+    total = F.aggregate("words", F.lit(0.0), lambda sofar, w: F.aggregate(
+        ngram_starts(w), sofar, lambda s, i: s + F.get("weights", ngram_bucket(w, i))))
+    # A word of n characters has n - 2 n-grams, and one at least.
+    grams = F.aggregate("words", F.lit(0).cast("long"),
+                        lambda n, w: n + F.greatest(F.length(w) - (NGRAM - 1), F.lit(1)))
     failed = ((F.col("n_words") < MIN_WORDS)
               | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
     # The table of weights is one row of fixed length.
     return (rule_counts(rows).withColumn("weights", weights.scalar())
-            .withColumn("ratio", F.when(F.col("n_words") > 0, total / F.col("n_words")))
+            .withColumn("ratio", F.when(F.col("n_words") > 0, total / grams))
             .withColumn("base_failed", failed)
             .withColumn("kept", ~F.col("base_failed") & (F.col("ratio") >= THRESHOLD))
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
