@@ -2,7 +2,7 @@
 
 The verdict compares two multinomial models over hashed n-grams: one of
 trusted documents, one of the whole corpus. A document's log-likelihood ratio,
-divided by its number of n-grams, is held against a fixed threshold. The
+divided by the characters of its words, is held against a fixed threshold. The
 n-grams are all runs of three characters within a word.
 """
 
@@ -18,16 +18,15 @@ MIN_WORDS, MAX_REPEATED_PERCENT = 20, 30
 WINDOW = 8
 BUCKETS = 1 << 14
 NGRAM = 3
-# Mean log ratio per n-gram below which a document is unlike the trusted ones: its
-# n-grams are half as likely there as in the corpus. Good documents lie near 0.
-THRESHOLD = -0.7
+# Log ratio per character below which a document is unlike the trusted ones. Good
+# documents lie near 0.
+THRESHOLD = -0.4
 TRUSTED_SAMPLE = 20_000
 
 
 def words_of(text: Column) -> Column:
     """Array of the words of a text; empty for a null text."""
-    return F.filter(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", -1),
-                    lambda w: w != "")
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", -1), "")
 
 
 def rule_counts(docs: DataFrame) -> DataFrame:
@@ -120,14 +119,11 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id",
     weights = written(ratio_table(rows, known), "quality-weights")
     total = F.aggregate("words", F.lit(0.0), lambda sofar, w: F.aggregate(
         ngram_starts(w), sofar, lambda s, i: s + F.get("weights", ngram_bucket(w, i))))
-    # A word of n characters has n - 2 n-grams, and one at least.
-    grams = F.aggregate("words", F.lit(0).cast("long"),
-                        lambda n, w: n + F.greatest(F.length(w) - (NGRAM - 1), F.lit(1)))
     failed = ((F.col("n_words") < MIN_WORDS)
               | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
     # The table of weights is one row of fixed length.
     return (rule_counts(rows).withColumn("weights", weights.scalar())
-            .withColumn("ratio", F.when(F.col("n_words") > 0, total / grams))
+            .withColumn("ratio", F.when(F.col("n_words") > 0, total / F.col("word_chars")))
             .withColumn("base_failed", failed)
             .withColumn("kept", ~F.col("base_failed") & (F.col("ratio") >= THRESHOLD))
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
