@@ -22,6 +22,8 @@ NGRAM = 3
 # documents lie near 0.
 THRESHOLD = -0.4
 TRUSTED_SAMPLE = 20_000
+# Weights are whole millionths, so that sums do not depend on their order.
+MILLION = 1_000_000
 
 
 def words_of(text: Column) -> Column:
@@ -36,9 +38,12 @@ def rule_counts(docs: DataFrame) -> DataFrame:
     word that equal an earlier line) and ``n_repeat_words`` (words covered by
     windows of eight words that occur twice or more in the text).
     """
-    # The hash of eight words is made from those of four, two and one.
-    joined = lambda codes, step: F.transform(codes, lambda c, i: F.xxhash64(c, F.get(codes, i + step)))
-    spans = F.slice("eights", 1, F.greatest(F.size("words") - (WINDOW - 1), F.lit(0)))
+    # A window of eight words that returns brings five runs of four that return, so
+    # windows are only built for texts with that many.
+    fours = F.transform("words", lambda w, i: F.xxhash64(w, *(F.get("words", i + k) for k in (1, 2, 3))))
+    spans = F.when(F.size("fours") - F.size(F.array_distinct("fours")) > WINDOW // 2, F.slice(
+        F.transform("fours", lambda c, i: F.xxhash64(c, F.get("fours", i + WINDOW // 2))),
+        1, F.greatest(F.size("words") - (WINDOW - 1), F.lit(0))))
     lines = F.filter(F.split(F.coalesce("text", F.lit("")), "\n", -1),
                      lambda x: F.btrim(x, F.lit(ASCII_SPACE)) != "")
     # Equal windows stand side by side once sorted; most texts have none.
@@ -51,9 +56,7 @@ def rule_counts(docs: DataFrame) -> DataFrame:
         F.transform("places", lambda p, k: F.least(
             F.lit(WINDOW), F.coalesce(F.get("places", k + 1) - p, F.lit(WINDOW)))),
         F.lit(0), lambda total, n: total + n)
-    return (docs.withColumn("ones", F.transform("words", lambda w: F.xxhash64(w)))
-            .withColumn("twos", joined("ones", 1)).withColumn("fours", joined("twos", 2))
-            .withColumn("eights", joined("fours", 4)).withColumn("spans", spans)
+    return (docs.withColumn("fours", fours).withColumn("spans", spans)
             .withColumn("ranked", ranked).withColumn("places", places)
             .withColumn("lines", lines)
             .withColumn("n_words", F.size("words").cast("long"))
@@ -63,32 +66,31 @@ def rule_counts(docs: DataFrame) -> DataFrame:
             .withColumn("n_dup_lines",
                         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"))
             .withColumn("n_repeat_words", F.coalesce(covered, F.lit(0)).cast("long"))
-            .drop("ones", "twos", "fours", "eights",
-                  "spans", "ranked", "places", "lines"))
+            .drop("fours", "spans", "ranked", "places", "lines"))
 
 
-def ngram_starts(word: Column) -> Column:
-    """Where the n-grams of a word start; a shorter word is one n-gram."""
-    return F.sequence(F.lit(1), F.greatest(F.length(word) - (NGRAM - 1), F.lit(1)))
+def ngram_buckets(rows: DataFrame) -> DataFrame:
+    """Replace ``words`` by ``bucket``, with one row for each n-gram of each word.
 
-
-def ngram_bucket(word: Column, start: Column) -> Column:
-    return F.pmod(F.hash(F.substring(word, start, F.lit(NGRAM))), F.lit(BUCKETS))
+    A word shorter than an n-gram is one itself. A row without words stays as
+    one row with a null bucket.
+    """
+    start = F.explode_outer(F.sequence(F.lit(1), F.greatest(F.length("word") - (NGRAM - 1), F.lit(1))))
+    ngram = F.substring("word", F.col("start"), F.lit(NGRAM))
+    return (rows.withColumn("word", F.explode_outer("words")).drop("words").withColumn("start", start)
+            .withColumn("bucket", F.when(F.col("word").isNotNull(), F.pmod(F.hash(ngram), F.lit(BUCKETS))))
+            .drop("word", "start"))
 
 
 def ratio_table(docs: DataFrame, trusted: DataFrame) -> DataFrame:
-    """One row with ``weights``, the log ratio of every bucket.
+    """One row with ``weights``, the log ratio of every bucket in millionths.
 
     ``docs`` has ``doc_id`` and ``words``; ``trusted`` has the ids of at most
-    ``TRUSTED_SAMPLE`` documents and is broadcast. Equal words are counted
-    first, so each is cut into n-grams once.
+    ``TRUSTED_SAMPLE`` documents and is broadcast.
     """
-    words = (docs.join(F.broadcast(trusted.withColumn("good", F.lit(1))), "doc_id", "left")
-             .select("good", F.explode("words").alias("word"))
-             .groupBy("word").agg(F.count("*").alias("raw"), F.count("good").alias("good")))
-    counts = (words.select("raw", "good", F.explode(F.transform(
-                  ngram_starts(F.col("word")), lambda i: ngram_bucket(F.col("word"), i))).alias("bucket"))
-              .groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("good").alias("good")))
+    marked = docs.join(F.broadcast(trusted.withColumn("good", F.lit(1))), "doc_id", "left")
+    counts = (ngram_buckets(marked.select("good", "words")).groupBy("bucket")
+              .agg(F.count("*").alias("raw"), F.count("good").alias("good")))
     full = docs.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket"))
     counts = full.join(counts, "bucket", "left").fillna(0)
     sums = counts.agg(F.sum("raw").alias("raws"), F.sum("good").alias("goods"))
@@ -98,7 +100,8 @@ def ratio_table(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     weight = F.log((F.col("good") + BUCKETS * 0.01 * prior + 1e-9)
                    / (F.col("goods") + BUCKETS * 0.01) / (prior + 1e-12))
     return (counts.join(F.broadcast(sums))
-            .select("bucket", F.when(F.col("raw") > 0, weight).otherwise(0.0).alias("w"))
+            .select("bucket", F.when(F.col("raw") > 0, F.round(weight * MILLION)).otherwise(0.0)
+                    .cast("long").alias("w"))
             .agg(F.transform(F.array_sort(F.collect_list(F.struct("bucket", "w"))),
                              lambda x: x["w"]).alias("weights")))
 
@@ -117,17 +120,19 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id",
              .where("doc_id is not null").distinct()
              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_SAMPLE))
     weights = written(ratio_table(rows, known), "quality-weights")
-    total = F.aggregate("words", F.lit(0.0), lambda sofar, w: F.aggregate(
-        ngram_starts(w), sofar, lambda s, i: s + F.get("weights", ngram_bucket(w, i))))
+    # Each task adds up its own rows, so that one row per document is shuffled.
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    keys = ["row", "doc_id", *counts]
+    counted = rule_counts(rows).withColumn("row", F.monotonically_increasing_id())
     failed = ((F.col("n_words") < MIN_WORDS)
               | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
     # The table of weights is one row of fixed length.
-    return (rule_counts(rows).withColumn("weights", weights.scalar())
-            .withColumn("ratio", F.when(F.col("n_words") > 0, total / F.col("word_chars")))
+    return (ngram_buckets(counted.select(*keys, "words")).groupBy(*keys)
+            .agg(F.sum(F.get(weights.scalar(), F.col("bucket"))).alias("total"))
+            .withColumn("ratio", F.when(F.col("n_words") > 0, F.col("total") / MILLION / F.col("word_chars")))
             .withColumn("base_failed", failed)
             .withColumn("kept", ~F.col("base_failed") & (F.col("ratio") >= THRESHOLD))
-            .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
-                    "n_repeat_words", "ratio", "base_failed", "kept"))
+            .select("doc_id", *counts, "ratio", "base_failed", "kept"))
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

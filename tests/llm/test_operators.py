@@ -277,6 +277,20 @@ def test_rule_counts_equal_plain_python(docs, empty):
     assert quality.judge_quality(empty, trusted).count() == 0
 
 
+def test_words_in_windows_that_return_are_counted(spark):
+    """Made-up texts of few different words, so that many windows return, also overlapping."""
+    rng = np.random.default_rng(9)
+    texts = [["a"] * 8, ["a"] * 9, [*"abcdefgh", "x", *"abcdefgh"], [*"abcdefgh", "x", *"abcdefg"]]
+    texts += [[*rng.choice(list("ab"), n)] for n in rng.integers(5, 50, 150)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    counted = quality.rule_counts(docs.withColumn("words", quality.words_of(docs.text)))
+    for row in counted.select("doc_id", "n_repeat_words").collect():
+        one = texts[row.doc_id]
+        windows = [tuple(one[k:k + 8]) for k in range(len(one) - 7)]
+        covered = {j for k, w in enumerate(windows) if windows.count(w) > 1 for j in range(k, k + 8)}
+        assert row.n_repeat_words == len(covered)
+
+
 def test_quality_separates_labelled_documents(spark, sf0001):
     labels = {r.doc_id: r.quality for r in spark.read.parquet(f"{sf0001}/labels.parquet").collect()}
     got = [r for r in quality.document_quality(spark, sf0001).collect()
