@@ -20,10 +20,14 @@ KEPT_SCHEMA = "line_id bigint, file_name string, line_no int, message string, la
 QUARANTINE_SCHEMA = "line_id bigint, file_name string, line_no int, line string, reason string"
 
 
-def upload_stream(spark: SparkSession, folder: str, files_per_trigger: int = 1) -> DataFrame:
-    """Upload lines from the files landing in ``folder``, oldest file first."""
+def upload_stream(spark: SparkSession, folder: str, bytes_per_trigger: int = 64 * 2**20) -> DataFrame:
+    """Upload lines from the files landing in ``folder``, oldest file first.
+
+    A micro-batch takes as many files as fit ``bytes_per_trigger``, one at least:
+    uploads are small, and a batch for each would cost more than its lines.
+    """
     return (spark.readStream.schema(LINE_SCHEMA)
-            .option("maxFilesPerTrigger", files_per_trigger).parquet(folder))
+            .option("maxBytesPerTrigger", bytes_per_trigger).parquet(folder))
 
 
 def ingest_stream(stream: DataFrame, kept: str, quarantine: str, checkpoint: str,

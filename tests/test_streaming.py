@@ -145,6 +145,16 @@ def test_unscored_messages_are_reported_once_across_restarts(spark, tmp_path):
     assert reported[0] == [] and reported[2] == [1, 3, 5]
 
 
+def test_small_uploads_share_a_batch(spark, tmp_path):
+    land, kept = str(tmp_path / "land"), str(tmp_path / "kept")
+    for i in range(4):  # made-up uploads of one line
+        _land(spark, [(i, f"u{i}.csv", 1, f"text {i},0")], uploads.LINE_SCHEMA, land, f"u{i}")
+    uploads.ingest_stream(uploads.upload_stream(spark, land), kept, str(tmp_path / "quar"),
+                          str(tmp_path / "ckpt")).awaitTermination()
+    assert sorted(r.line_id for r in uploads.kept_rows(spark, kept).collect()) == [0, 1, 2, 3]
+    assert [p.name for p in (tmp_path / "kept").iterdir()] == ["batch_id=0"]
+
+
 def test_unscored_messages_share_states(spark, tmp_path):
     land = tmp_path / "land"  # made-up messages, never judged
     (spark.range(5000).selectExpr("id AS msg_id", "'s' AS sender", "TIMESTAMP '2026-03-01' AS received_at")
