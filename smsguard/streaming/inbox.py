@@ -1,10 +1,9 @@
 """Streaming over the inbox: each message scored once, at its first arrival.
 
-Gateways re-deliver some messages minutes to hours later. The stream keeps,
-per ``msg_id``, whether the message was already emitted (a one-field state
-per key in the state store, partitioned by key across executors). Within a
-micro-batch the earliest delivery of a new message is emitted; any later
-delivery, in the same or a later batch, is dropped. Scoring after that is
+Gateways re-deliver some messages minutes to hours later. Each task picks the
+earliest delivery of its messages in a micro-batch, all at once. Spark's own
+deduplication then drops those whose ``msg_id`` came in an earlier batch; its
+state holds the ids, partitioned across executors. Scoring after that is
 the classifier's projection, and the file sink records committed batches in
 its own log, so a restarted job neither loses nor repeats a row.
 """
@@ -13,19 +12,18 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from smsguard.functions.timeparts import utc_hour
 from smsguard.modeling.scoring import score
 from smsguard.streaming.sinks import read_batches, write_batch
 
 INBOX_SCHEMA = "msg_id bigint, sender string, sent_at timestamp, arrived_at timestamp, body string"
-_FIRST_SCHEMA = "msg_id bigint, sender string, sent_at timestamp, arrived_at timestamp, body string"
-_SEEN_SCHEMA = "seen boolean"
 
 
 def inbox_stream(spark: SparkSession, folder: str, files_per_trigger: int = 1,
@@ -38,20 +36,22 @@ def inbox_stream(spark: SparkSession, folder: str, files_per_trigger: int = 1,
     return reader.parquet(folder)
 
 
-def _first_delivery(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches), ignore_index=True)
-    if state.exists or rows.empty:
+def _earliest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The earliest delivery of each msg_id of a partition."""
+    parts = [b for b in batches if b.num_rows]
+    if not parts:
         return
-    state.update((True,))
-    yield rows.loc[[rows["arrived_at"].idxmin()]]
+    rows = pa.Table.from_batches(parts)
+    order = pc.sort_indices(rows, sort_keys=[("msg_id", "ascending"), ("arrived_at", "ascending")])
+    ids = rows["msg_id"].take(order).combine_chunks()
+    same = pc.fill_null(pc.equal(ids[1:], ids[:-1]), False).to_numpy(zero_copy_only=False)
+    yield from rows.take(order.filter(pa.array(np.append(True, ~same)))).to_batches()
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
     """Each msg_id once, from its earliest delivery; re-deliveries are dropped."""
     return (stream.select("msg_id", "sender", "sent_at", "arrived_at", "body")
-            .groupBy("msg_id")
-            .applyInPandasWithState(_first_delivery, _FIRST_SCHEMA, _SEEN_SCHEMA,
-                                    "append", GroupStateTimeout.NoTimeout))
+            .repartition("msg_id").mapInArrow(_earliest, INBOX_SCHEMA).dropDuplicates(["msg_id"]))
 
 
 def score_inbox_stream(stream: DataFrame, model: PipelineModel, table: str, checkpoint: str,

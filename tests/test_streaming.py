@@ -155,6 +155,20 @@ def test_small_uploads_share_a_batch(spark, tmp_path):
     assert [p.name for p in (tmp_path / "kept").iterdir()] == ["batch_id=0"]
 
 
+def test_inbox_state_is_native_and_keeps_the_earliest(spark, tmp_path):
+    # Made-up deliveries: each message three times in one file, the earliest in the middle.
+    land = str(tmp_path / "land")
+    rows = [(i, "s", T0, T0 + dt.timedelta(minutes=m), f"{m}") for m in (9, 1, 5) for i in range(50)]
+    _land(spark, rows, inbox_stream.INBOX_SCHEMA, land, "f0")
+    query = (inbox_stream.first_arrivals(inbox_stream.inbox_stream(spark, land)).writeStream.format("parquet")
+             .option("path", str(tmp_path / "out")).option("checkpointLocation", str(tmp_path / "ckpt"))
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    assert [s.operatorName for s in query.lastProgress.stateOperators] == ["dedupe"]
+    got = spark.read.parquet(str(tmp_path / "out")).collect()
+    assert sorted((r.msg_id, r.body) for r in got) == [(i, "1") for i in range(50)]
+
+
 def test_unscored_messages_share_states(spark, tmp_path):
     land = tmp_path / "land"  # made-up messages, never judged
     (spark.range(5000).selectExpr("id AS msg_id", "'s' AS sender", "TIMESTAMP '2026-03-01' AS received_at")
