@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from smsguard.functions import rates
 from smsguard.modeling.fit import fit_classifier
 from smsguard.modeling.persist import load_pipeline, save_pipeline
-from smsguard.modeling.programs import run_jvm_program
+from smsguard.modeling.programs import jvm_program, run_jvm_program
 from smsguard.modeling.scoring import score
 from smsguard.modeling.stages import MAX_ITER, NUM_FEATURES, REG_PARAM
 from smsguard.operators.dedup import clean_labelled, distinct_inbox
@@ -65,15 +65,17 @@ def cross_runtime_training_check(spark: SparkSession, root: str) -> DataFrame:
     """Train the classifier in a Python and in a JVM program on the same messages,
     let each score the test side with the other's model, and compare."""
     run = new_run_dir(spark, "cross_runtime_training_check")
-    rows = stored(keyed_split(clean_labelled(read_table(spark, root, "messages"))).select(
-        "msg_id", F.col("body").alias("message"), F.col("label").cast("double").alias("label"), "split"),
-        f"{run}/rows", by="split")
-    train, test = (rows.where(F.col("split") == side).drop("split") for side in (TRAIN, TEST))
-    save_pipeline(fit_classifier(train.select("message", "label")), f"{run}/python")
-    run_jvm_program(spark, "fit", f"{run}/rows/split={TRAIN}", f"{run}/jvm", NUM_FEATURES, MAX_ITER, REG_PARAM,
-                "score", f"{run}/python", f"{run}/rows/split={TEST}", f"{run}/scored")
-    scored = {"jvm": score(load_pipeline(spark, f"{run}/jvm"), test, "message", ["msg_id"]),
-              "python": spark.read.schema(SCORES).parquet(f"{run}/scored")}
+    with jvm_program(spark) as hand_over:
+        rows = stored(keyed_split(clean_labelled(read_table(spark, root, "messages"))).select(
+            "msg_id", F.col("body").alias("message"), F.col("label").cast("double").alias("label"), "split"),
+            f"{run}/rows", by="split")
+        train, test = (rows.where(F.col("split") == side).drop("split") for side in (TRAIN, TEST))
+        hand_over("fit", f"{run}/rows/split={TRAIN}", f"{run}/jvm", NUM_FEATURES, MAX_ITER, REG_PARAM)
+        save_pipeline(fit_classifier(train.select("message", "label")), f"{run}/python")
+        hand_over("score", f"{run}/python", f"{run}/rows/split={TEST}", f"{run}/scored_python")
+    ours = score(load_pipeline(spark, f"{run}/jvm"), test, "message", ["msg_id"])
+    scored = {"jvm": stored(ours.select("msg_id", "p1", "prediction"), f"{run}/scored_jvm"),
+              "python": spark.read.schema(SCORES).parquet(f"{run}/scored_python")}
     labels, n_train = test.select("msg_id", "label"), train.count()
     counts = None
     for name, scores in scored.items():

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
 from smsguard.modeling.persist import write_linear_model
-from smsguard.modeling.programs import run_command, run_jvm_program
+from smsguard.modeling.programs import jvm_program, run_command, run_jvm_program
 from smsguard.plans import runtime_jobs as rt
 from tests.conftest import assert_matches_sql
 
@@ -38,6 +40,22 @@ def test_models_trained_in_either_program_agree(spark, sf001):
     assert all(abs(a[c] - b[c]) <= a.n_disagree for c in ("tn", "fp", "fn", "tp"))
 
 
+def test_a_program_works_while_the_session_does(spark, tmp_path):
+    write_linear_model(spark, str(tmp_path / "model"), [0.5] * 8, 0.0)
+    # Made-up texts.
+    spark.range(5).select(F.col("id").alias("msg_id"), F.lit("a b").alias("message")).write.parquet(
+        str(tmp_path / "texts"))
+    done = tmp_path / "out" / "_SUCCESS"
+    with jvm_program(spark) as hand_over:
+        hand_over("score", tmp_path / "model", tmp_path / "texts", tmp_path / "out")
+        end = time.monotonic() + 120
+        while not done.exists() and time.monotonic() < end:
+            assert spark.range(10).count() == 10
+        assert done.exists()
+        hand_over("score", tmp_path / "model", tmp_path / "texts", tmp_path / "more")
+    assert spark.read.parquet(str(tmp_path / "more")).count() == 5
+
+
 def test_failed_programs_fail_the_job(spark, tmp_path):
     with pytest.raises(RuntimeError, match="ended with"):
         run_jvm_program(spark, "score", tmp_path / "no-model", tmp_path / "no-texts", tmp_path / "out")
